@@ -8,9 +8,15 @@ given) and returns the result as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.operators import flatten as _flatten
+from ledgerline.sources import landed as _landed
+from ledgerline.sources.windows import extract_windows as _extract_windows
 
 from ledgerline.plans import curated
 from ledgerline.settings import DEFAULT, Settings
@@ -65,8 +71,6 @@ def build_staff_shift_summarized(spark: SparkSession, tables_dir: str,
                                  warehouse: Warehouse | None = None,
                                  s: Settings = DEFAULT) -> DataFrame:
     """Dense daily labour summary per business; replaces its table."""
-    from pyspark.sql import functions as F
-
     wh = _wh(spark, tables_dir, warehouse)
     t = Tables(spark, tables_dir)
     staff = staff_time_entry_rows(spark, tables_dir, s)
@@ -147,3 +151,90 @@ def mart_tickets_summarized(spark: SparkSession, tables_dir: str,
     t = Tables(spark, tables_dir)
     summary = curated.tickets_summarized(curated.tickets(t.pos_orders, t.order_checks, s), t.holidays, s)
     return _mart(summary, wh, "tickets_summarized", s)
+
+
+# landed pages ------------------------------------------------------------------
+
+# The request range listed by default: the 28 days ending on the run date.
+DEFAULT_WINDOW_DAYS = 28
+
+
+def read_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per document of each counted page of accepted requests."""
+    return _landed.read_landed_pages(Tables(spark, tables_dir).api_responses)
+
+
+def quarantine_bad_pages(spark: SparkSession, tables_dir: str,
+                         warehouse: Warehouse | None = None) -> DataFrame:
+    """Rejected requests, written to the quarantine table."""
+    wh = _wh(spark, tables_dir, warehouse)
+    bad = _landed.rejected_requests(Tables(spark, tables_dir).api_responses)
+    return replace_table(bad, wh.path("quarantine", "rejected_requests"))
+
+
+def load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, checks and line items per counted accepted page."""
+    return _landed.load_row_counts(Tables(spark, tables_dir).api_responses)
+
+
+def extract_windows(spark: SparkSession, tables_dir: str, first: _dt.date | None = None,
+                    last: _dt.date | None = None, s: Settings = DEFAULT) -> DataFrame:
+    """API requests for a date range (default: the 28 days ending on the run date)."""
+    last = last or s.run_date
+    first = first or (last - _dt.timedelta(days=DEFAULT_WINDOW_DAYS - 1))
+    return _extract_windows(Tables(spark, tables_dir).businesses, first, last, s)
+
+
+def _docs(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    return _landed.landed_documents(Tables(spark, tables_dir).api_responses, [feed])
+
+
+def _append_staging(rows: DataFrame, wh: Warehouse, name: str, business: str) -> DataFrame:
+    """Append flattened rows to staging ``name`` and return the appended rows."""
+    wh.append_staging(name, rows.withColumn("load_business_id", F.col(business)))
+    spec_cols = [c for c in rows.columns if c != business or not business.startswith("_")]
+    return wh.read_loaded(name).select(*spec_cols)
+
+
+def flatten_orders(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Order rows of accepted landed pages, appended to staging ``pos_orders``."""
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    rows = _flatten.flatten_orders(_docs(spark, tables_dir, "orders"), t.businesses)
+    return _append_staging(rows, wh, "pos_orders", "restaurant_external_id")
+
+
+def unnest_checks(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Check rows nested in landed orders, appended to staging ``order_checks``."""
+    wh = _wh(spark, tables_dir, warehouse)
+    rows = _flatten.unnest_checks(_docs(spark, tables_dir, "orders"), extra=("extract_date", "business_id"))
+    return _append_staging(rows.withColumnRenamed("business_id", "_business"), wh, "order_checks", "_business")
+
+
+def unnest_selections(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Line-item rows nested in landed orders, appended to ``order_check_selections``."""
+    wh = _wh(spark, tables_dir, warehouse)
+    rows = _flatten.unnest_selections(_docs(spark, tables_dir, "orders"),
+                                      extra=("extract_date", "business_id"))
+    return _append_staging(rows.withColumnRenamed("business_id", "_business"), wh,
+                           "order_check_selections", "_business")
+
+
+def flatten_time_entries(spark: SparkSession, tables_dir: str,
+                         warehouse: Warehouse | None = None) -> DataFrame:
+    """Time-entry rows of accepted landed pages, appended to staging ``time_entries``."""
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    rows = _flatten.flatten_time_entries(_docs(spark, tables_dir, "time_entries"), t.businesses)
+    return _append_staging(rows, wh, "time_entries", "restaurant_external_id")
+
+
+def flatten_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee rows of the landed employee feed."""
+    t = Tables(spark, tables_dir)
+    return _flatten.flatten_employees(_docs(spark, tables_dir, "employees"), t.businesses)
+
+
+def employee_job_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per job reference of each landed employee document."""
+    return _flatten.employee_job_bridge(_docs(spark, tables_dir, "employees"))

@@ -90,6 +90,14 @@ class Warehouse:
         ensure_table(self.spark, path, schema, LOAD_PARTITIONS)
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
+    def append_staging(self, name: str, rows: DataFrame) -> None:
+        """Append loaded rows (with ``extract_date`` and ``load_business_id``)."""
+        from ledgerline.operators.sinks import append
+
+        schema = self._loaded_schema(STAGING_TABLES[name])
+        ensure_table(self.spark, self.staging_path(name), schema, LOAD_PARTITIONS)
+        append(rows.select(*schema.names), self.staging_path(name), LOAD_PARTITIONS)
+
     def replace_staging_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace the (extract_date, business) partitions present in ``rows``."""
         spec = STAGING_TABLES[name]
