@@ -19,6 +19,10 @@ from ledgerline.sources import landed as _landed
 from ledgerline.sources.windows import extract_windows as _extract_windows
 
 from ledgerline.plans import curated
+from ledgerline.plans import facts as _facts
+from ledgerline.plans import labour as _labour
+from ledgerline.plans import quality as _quality
+from ledgerline.plans import sales as _sales
 from ledgerline.settings import DEFAULT, Settings
 from ledgerline.sources.tables import Tables
 from ledgerline.warehouse import Warehouse
@@ -238,3 +242,233 @@ def flatten_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
 def employee_job_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per job reference of each landed employee document."""
     return _flatten.employee_job_bridge(_docs(spark, tables_dir, "employees"))
+
+
+# staging maintenance and diagnostics -------------------------------------------
+
+STAGING_NAMES = ("pos_orders", "order_checks", "order_check_selections", "time_entries")
+
+
+def _staging(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, tables_dir)
+    return {name: t.get(name) for name in STAGING_NAMES}
+
+
+def compact_staging(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Write one compacted table (latest version per key) per staging table."""
+    wh = _wh(spark, tables_dir, warehouse)
+    rows = []
+    for name, df in _staging(spark, tables_dir).items():
+        path = wh.path("rewritten", f"compacted_{name}")
+        replace_table(_facts.current(df, name), path)
+        before = df.count()
+        after = spark.read.parquet(path).count()
+        rows.append((name, before, after))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, keys bigint")
+
+
+def dedupe_staging_replays(spark: SparkSession, tables_dir: str,
+                           warehouse: Warehouse | None = None) -> DataFrame:
+    """Rewrite each staging table without exact repeat rows."""
+    wh = _wh(spark, tables_dir, warehouse)
+    rows = []
+    for name, df in _staging(spark, tables_dir).items():
+        path = wh.path("rewritten", f"deduplicated_{name}")
+        replace_table(df.distinct(), path)
+        rows.append((name, df.count(), spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
+def duplicate_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality.duplicate_load_report(_staging(spark, tables_dir))
+
+
+def date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality.date_coverage(_staging(spark, tables_dir))
+
+
+def distinct_employee_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality.distinct_employee_ids(Tables(spark, tables_dir).time_entries)
+
+
+def check_time_entry_key(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Staff time entry ids that break the key (NULL or on several rows)."""
+    return curated.key_violations(staff_time_entry_rows(spark, tables_dir, s))
+
+
+def reconcile_check_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _quality.reconcile_check_amounts(t.order_checks, t.order_check_selections)
+
+
+def orphan_selections(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Lines that cannot reach an order, written to a quarantine table."""
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    return replace_table(_quality.orphan_selections(t.order_check_selections, t.pos_orders),
+                         wh.path("quarantine", "orphan_selections"))
+
+
+def orders_without_checks(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _quality.orders_without_checks(t.pos_orders, t.order_checks, s)
+
+
+def split_bill_collapse(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _quality.split_bill_collapse(t.pos_orders, t.order_checks, s)
+
+
+def business_history(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _quality.business_history(t.pos_orders, t.time_entries, t.businesses, s)
+
+
+# facts ---------------------------------------------------------------------------
+
+def sales_lines_rows(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _facts.sales_lines(t.pos_orders, t.order_check_selections, s)
+
+
+def order_facts_rows(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return _facts.order_facts(t.pos_orders, t.order_checks, t.order_check_selections, s)
+
+
+def labour_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _facts.current_labour(Tables(spark, tables_dir).time_entries)
+
+
+def sales_lines(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None,
+                s: Settings = DEFAULT) -> DataFrame:
+    """Line-item sales facts; writes the line facts table."""
+    wh = _wh(spark, tables_dir, warehouse)
+    return replace_table(sales_lines_rows(spark, tables_dir, s), wh.path("facts", "sales_lines"))
+
+
+def order_facts(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None,
+                s: Settings = DEFAULT) -> DataFrame:
+    """Order-level facts; writes the order facts table."""
+    wh = _wh(spark, tables_dir, warehouse)
+    return replace_table(order_facts_rows(spark, tables_dir, s), wh.path("facts", "order_facts"))
+
+
+# sales reports ---------------------------------------------------------------------
+
+def item_sales_daily(spark, tables_dir):
+    return _sales.item_sales_daily(sales_lines_rows(spark, tables_dir))
+
+
+def top_items_by_business(spark, tables_dir):
+    return _sales.top_items_by_business(sales_lines_rows(spark, tables_dir))
+
+
+def hourly_ticket_profile(spark, tables_dir):
+    return _sales.hourly_ticket_profile(order_facts_rows(spark, tables_dir))
+
+
+def daypart_sales(spark, tables_dir):
+    return _sales.daypart_sales(order_facts_rows(spark, tables_dir))
+
+
+def order_source_mix(spark, tables_dir):
+    return _sales.order_source_mix(order_facts_rows(spark, tables_dir))
+
+
+def dining_option_mix(spark, tables_dir):
+    return _sales.dining_option_mix(sales_lines_rows(spark, tables_dir))
+
+
+def sales_category_mix(spark, tables_dir):
+    return _sales.sales_category_mix(sales_lines_rows(spark, tables_dir))
+
+
+def discount_and_void_summary(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return _sales.discount_and_void_summary(t.pos_orders, t.order_check_selections)
+
+
+def tax_summary_monthly(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return _sales.tax_summary_monthly(t.pos_orders, t.order_checks)
+
+
+def payment_status_daily(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return _sales.payment_status_daily(t.pos_orders, t.order_checks)
+
+
+def server_performance(spark, tables_dir):
+    return _sales.server_performance(order_facts_rows(spark, tables_dir))
+
+
+def guest_size_distribution(spark, tables_dir):
+    return _sales.guest_size_distribution(order_facts_rows(spark, tables_dir))
+
+
+def fulfillment_lateness(spark, tables_dir):
+    return _sales.fulfillment_lateness(Tables(spark, tables_dir).pos_orders)
+
+
+def menu_price_history(spark, tables_dir):
+    return _sales.menu_price_history(sales_lines_rows(spark, tables_dir))
+
+
+def rolling_7day_sales(spark, tables_dir, s: Settings = DEFAULT):
+    return _sales.rolling_7day_sales(order_facts_rows(spark, tables_dir, s), s)
+
+
+def weekly_sales_change(spark, tables_dir):
+    return _sales.weekly_sales_change(order_facts_rows(spark, tables_dir))
+
+
+def holiday_sales_lift(spark, tables_dir, s: Settings = DEFAULT):
+    return _sales.holiday_sales_lift(order_facts_rows(spark, tables_dir, s),
+                                     Tables(spark, tables_dir).holidays, s)
+
+
+def sales_anomaly_days(spark, tables_dir, s: Settings = DEFAULT):
+    return _sales.sales_anomaly_days(order_facts_rows(spark, tables_dir, s), s)
+
+
+def business_kpi_monthly(spark, tables_dir):
+    return _sales.business_kpi_monthly(order_facts_rows(spark, tables_dir), labour_rows(spark, tables_dir))
+
+
+def labor_vs_sales_daily(spark, tables_dir):
+    return _sales.labor_vs_sales_daily(order_facts_rows(spark, tables_dir), labour_rows(spark, tables_dir))
+
+
+# labour reports --------------------------------------------------------------------
+
+def employee_hours_weekly(spark, tables_dir):
+    return _labour.employee_hours_weekly(labour_rows(spark, tables_dir))
+
+
+def overtime_report(spark, tables_dir):
+    return _labour.overtime_report(labour_rows(spark, tables_dir))
+
+
+def tips_report(spark, tables_dir):
+    return _labour.tips_report(labour_rows(spark, tables_dir))
+
+
+def staff_on_clock_hourly(spark, tables_dir):
+    return _labour.staff_on_clock_hourly(labour_rows(spark, tables_dir))
+
+
+def multi_business_staff(spark, tables_dir):
+    return _labour.multi_business_staff(labour_rows(spark, tables_dir))
+
+
+def orders_outside_server_shift(spark, tables_dir):
+    return _labour.orders_outside_server_shift(order_facts_rows(spark, tables_dir), labour_rows(spark, tables_dir))
+
+
+def open_time_entries(spark, tables_dir):
+    return _labour.open_time_entries(labour_rows(spark, tables_dir))
+
+
+def shift_anomalies(spark, tables_dir):
+    return _labour.shift_anomalies(labour_rows(spark, tables_dir))
