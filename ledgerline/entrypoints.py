@@ -20,6 +20,7 @@ from ledgerline.sources.windows import extract_windows as _extract_windows
 
 from ledgerline.plans import curated
 from ledgerline.plans import facts as _facts
+from ledgerline.plans import jobs as _jobs
 from ledgerline.plans import labour as _labour
 from ledgerline.plans import quality as _quality
 from ledgerline.plans import sales as _sales
@@ -472,3 +473,107 @@ def open_time_entries(spark, tables_dir):
 
 def shift_anomalies(spark, tables_dir):
     return _labour.shift_anomalies(labour_rows(spark, tables_dir))
+
+
+# load jobs -----------------------------------------------------------------------
+
+def ingest_orders(spark, tables_dir, warehouse: Warehouse | None = None,
+                  first: _dt.date | None = None, last: _dt.date | None = None) -> DataFrame:
+    """Accepted landed order pages into the three order staging tables."""
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    return _jobs.ingest_orders(t.api_responses, t.businesses, wh, first, last)
+
+
+def ingest_time_entries(spark, tables_dir, warehouse: Warehouse | None = None,
+                        first: _dt.date | None = None, last: _dt.date | None = None) -> DataFrame:
+    """Accepted landed time-entry pages into staging ``time_entries``."""
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    return _jobs.ingest_time_entries(t.api_responses, t.businesses, wh, first, last)
+
+
+def ingest_employees(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """The landed employee feed into ``employee`` and ``employee_job_ref``."""
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    return _jobs.ingest_employees(t.api_responses, t.businesses, wh)
+
+
+def backfill_windows(spark, tables_dir, warehouse: Warehouse | None = None,
+                     first: _dt.date | None = None, last: _dt.date | None = None,
+                     businesses: list[str] | None = None) -> DataFrame:
+    """Reload past days of chosen businesses (default: all landed days and businesses)."""
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    return _jobs.backfill_windows(t.api_responses, t.businesses, wh, first, last, businesses)
+
+
+def daily_refresh(spark, tables_dir, warehouse: Warehouse | None = None,
+                  run_date: _dt.date | None = None, s: Settings = DEFAULT) -> DataFrame:
+    """The daily run for run date D (default 2025-10-31)."""
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    return _jobs.daily_refresh(t.api_responses, t.businesses, t.holidays, wh, run_date or s.run_date, s)
+
+
+def incremental_summary_refresh(spark, tables_dir, warehouse: Warehouse | None = None,
+                                s: Settings = DEFAULT) -> DataFrame:
+    """Load landed orders and refresh only the affected days of the tickets summary."""
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    return _jobs.incremental_summary_refresh(t.api_responses, t.businesses, t.holidays, wh, s)
+
+
+# current-state merges ----------------------------------------------------------------
+
+def _existing(spark, path, spec):
+    """The current-state table at ``path``, created empty on first use."""
+    from ledgerline.operators.sinks import ensure_table
+
+    ensure_table(spark, path, spec.schema())
+    return spark.read.schema(spec.schema()).parquet(path)
+
+
+def current_orders(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """Upsert landed orders into the current orders table by ``order_id``."""
+    from ledgerline.specs import POS_ORDERS
+
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    path = wh.path("current", "orders")
+    landed_rows = _flatten.flatten_orders(_docs(spark, tables_dir, "orders"), t.businesses)
+    merged = _jobs.merge_current(_existing(spark, path, POS_ORDERS), t.pos_orders, landed_rows, "order_id", POS_ORDERS.names)
+    return _jobs.publish_current(merged, path)
+
+
+def current_time_entries(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge landed time entries: insert, replace older versions, delete deleted ones."""
+    from ledgerline.specs import TIME_ENTRIES
+
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    path = wh.path("current", "time_entries")
+    landed_rows = _flatten.flatten_time_entries(_docs(spark, tables_dir, "time_entries"), t.businesses)
+    existing = _existing(spark, path, TIME_ENTRIES)
+    merged = _jobs.merge_current(existing, t.time_entries, landed_rows, "time_entry_id",
+                                 TIME_ENTRIES.names, deleted_removes=True)
+    return _jobs.publish_current(merged, path)
+
+
+def current_employees(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """Current roster: latest version of each landed employee and its number of jobs."""
+    from ledgerline.operators.versions import latest_version
+
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    docs = _docs(spark, tables_dir, "employees")
+    emp = _flatten.flatten_employees(docs, t.businesses)
+    latest = latest_version(emp, "employee_id")
+    jobs = _flatten.employee_job_bridge(docs).groupBy("employee_id").agg(F.countDistinct("job_id").alias("jobs"))
+    out = latest.join(jobs, "employee_id", "left").select(
+        "employee_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
+        F.col("restaurant_external_id").alias("business_id"), "deleted",
+        F.col("modifiedDate").alias("modified"), F.coalesce("jobs", F.lit(0)).cast("bigint").alias("jobs"),
+    )
+    return _jobs.publish_current(out, wh.path("current", "employees"))
