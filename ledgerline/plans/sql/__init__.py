@@ -10,7 +10,7 @@ import re
 from importlib import resources
 
 
-_REF = re.compile(r"\{([a-z0-9_]+)\}")
+_REF = re.compile(r"\{([a-z][a-z0-9_]*)\}")
 
 
 def _raw(name: str) -> str:
