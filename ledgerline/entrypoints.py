@@ -577,3 +577,36 @@ def current_employees(spark, tables_dir, warehouse: Warehouse | None = None) ->
         F.col("modifiedDate").alias("modified"), F.coalesce("jobs", F.lit(0)).cast("bigint").alias("jobs"),
     )
     return _jobs.publish_current(out, wh.path("current", "employees"))
+
+
+# streaming -----------------------------------------------------------------------------
+
+def _page_stream(spark, tables_dir, max_files_per_trigger=None):
+    from ledgerline.streaming.landing import page_stream
+
+    return page_stream(spark, tables_dir, "api_responses.parquet", max_files_per_trigger)
+
+
+def incremental_ingest(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """Landed pages as a stream into staging; rows loaded per table and day."""
+    from ledgerline.streaming import jobs as stream_jobs
+
+    wh = _wh(spark, tables_dir, warehouse)
+    return stream_jobs.incremental_ingest(spark, _page_stream(spark, tables_dir),
+                                          Tables(spark, tables_dir).businesses, wh)
+
+
+def streaming_order_dedup(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """Each landed order once, with its earliest appearance and copies."""
+    from ledgerline.streaming import jobs as stream_jobs
+
+    wh = _wh(spark, tables_dir, warehouse)
+    return stream_jobs.order_dedup(spark, _page_stream(spark, tables_dir), wh)
+
+
+def streaming_ticket_counts_hourly(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """Valid orders and check totals per business and local hour, from the page stream."""
+    from ledgerline.streaming import jobs as stream_jobs
+
+    wh = _wh(spark, tables_dir, warehouse)
+    return stream_jobs.ticket_counts_hourly(spark, _page_stream(spark, tables_dir), wh)

@@ -145,3 +145,57 @@ def load_row_counts(api: DataFrame) -> DataFrame:
         F.when(is_orders, checks).otherwise(0).cast("bigint").alias("checks"),
         F.when(is_orders, selections).otherwise(0).cast("bigint").alias("selections"),
     )
+
+
+def stream_verdicts(summaries: DataFrame) -> DataFrame:
+    """Request verdicts while pages may still be missing.
+
+    ``summaries`` are ``page_summaries`` of every page seen so far. A page is
+    in the request's *prefix* when pages 1..p have all arrived. A paginated
+    request is complete once its prefix reaches an empty page; a bad page in
+    the prefix (before any empty page) rejects it at once, whatever arrives
+    later. Other feeds are decided by page 1. Returns one row per request with
+    ``state`` in ``accepted``, ``rejected`` or ``incomplete`` and
+    ``first_empty``.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("request_id").orderBy("page")
+    bad = (F.col("http_status") != 200) | ~F.col("is_array")
+    empty = F.col("is_array") & (F.col("n_docs") == 0)
+    s = summaries.withColumn("in_prefix", F.row_number().over(w) == F.col("page"))
+    per = s.groupBy(*REQUEST_COLUMNS).agg(
+        F.min(F.when(F.col("in_prefix") & empty, F.col("page"))).alias("first_empty"),
+        F.min(F.when(F.col("in_prefix") & bad, F.col("page"))).alias("first_bad"),
+        F.max(F.when(F.col("page") == 1, bad.cast("int"))).alias("page1_bad"),
+        F.max(F.when(F.col("page") == 1, F.lit(1))).alias("has_page1"),
+    )
+    paginated = F.col("feed").isin(*PAGINATED_FEEDS)
+    fe, fb = F.col("first_empty"), F.col("first_bad")
+    paged_state = (
+        F.when(fb.isNotNull() & (fe.isNull() | (fb < fe)), F.lit("rejected"))
+        .when(fe.isNotNull(), F.lit("accepted"))
+        .otherwise(F.lit("incomplete"))
+    )
+    single_state = (
+        F.when(F.col("has_page1").isNull(), F.lit("incomplete"))
+        .when(F.col("page1_bad") == 1, F.lit("rejected"))
+        .otherwise(F.lit("accepted"))
+    )
+    return per.select(
+        *REQUEST_COLUMNS, "first_empty",
+        F.when(paginated, paged_state).otherwise(single_state).alias("state"),
+    )
+
+
+def documents_of_accepted(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Documents of the counted pages of requests whose verdict is accepted."""
+    ok = verdicts.where(F.col("state") == "accepted").select("request_id", "feed", "first_empty")
+    counted = pages.join(ok, ["request_id", "feed"]).where(
+        F.when(F.col("feed").isin(*PAGINATED_FEEDS), F.col("page") <= F.col("first_empty"))
+        .otherwise(F.col("page") == 1)
+    )
+    parsed = counted.select(*REQUEST_COLUMNS, "page", "fetched_at", page_array(F.col("payload")).alias("docs"))
+    return parsed.select(
+        *REQUEST_COLUMNS, "page", "fetched_at", F.posexplode("docs").alias("pos", "doc")
+    ).withColumn("position", (F.col("pos") + 1).cast("int")).drop("pos")
