@@ -610,3 +610,79 @@ def streaming_ticket_counts_hourly(spark, tables_dir, warehouse: Warehouse | Non
 
     wh = _wh(spark, tables_dir, warehouse)
     return stream_jobs.ticket_counts_hourly(spark, _page_stream(spark, tables_dir), wh)
+
+
+# approximate reports, baskets, forecasts ------------------------------------------------
+
+def approx_distinct_items_daily(spark, tables_dir):
+    from ledgerline.plans import approx
+
+    return approx.approx_distinct_items_daily(sales_lines_rows(spark, tables_dir))
+
+
+def approx_heavy_items(spark, tables_dir):
+    from ledgerline.plans import approx
+
+    return approx.approx_heavy_items(sales_lines_rows(spark, tables_dir))
+
+
+def approx_ticket_percentiles(spark, tables_dir):
+    from ledgerline.plans import approx
+
+    return approx.approx_ticket_percentiles(order_facts_rows(spark, tables_dir))
+
+
+def basket_pairs(spark, tables_dir, min_count: int = 20):
+    from ledgerline.plans import baskets
+
+    return baskets.basket_pairs(sales_lines_rows(spark, tables_dir), min_count)
+
+
+def frequent_itemsets(spark, tables_dir):
+    from ledgerline.plans import baskets
+
+    return baskets.frequent_itemsets(sales_lines_rows(spark, tables_dir))
+
+
+def sales_forecast(spark, tables_dir, cut: _dt.date | None = None, s: Settings = DEFAULT):
+    from ledgerline.plans import forecast
+
+    return forecast.sales_forecast(order_facts_rows(spark, tables_dir, s), cut, s)
+
+
+def labor_demand_forecast(spark, tables_dir, s: Settings = DEFAULT):
+    from ledgerline.plans import forecast
+
+    staff = _labour.staff_on_clock_hourly(labour_rows(spark, tables_dir), s)
+    return forecast.labor_demand_forecast(order_facts_rows(spark, tables_dir, s), staff, None, s)
+
+
+def item_demand_forecast(spark, tables_dir, s: Settings = DEFAULT):
+    from ledgerline.plans import forecast
+
+    return forecast.item_demand_forecast(sales_lines_rows(spark, tables_dir, s), None, s)
+
+
+# extension points -----------------------------------------------------------------------
+
+def custom_feed(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the employee feed through a custom transform (wage overrides, contacts)."""
+    from ledgerline.plans import custom
+
+    wh = _wh(spark, tables_dir, warehouse)
+    return custom.load_feed(Tables(spark, tables_dir).api_responses, custom.EMPLOYEE_WAGES,
+                            lambda name: wh.path("staging", name))
+
+
+def parameterized_report(spark, tables_dir, warehouse: Warehouse | None = None,
+                         sql: str | None = None, run_date: _dt.date | None = None,
+                         s: Settings = DEFAULT) -> DataFrame:
+    """Replace a table from run-date parameterised SQL (default: weekly check totals)."""
+    from ledgerline.plans import custom
+
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    views = {n: t.get(n) for n in ("pos_orders", "order_checks", "order_check_selections", "time_entries",
+                                   "holidays")}
+    return custom.parameterized_table(spark, sql or custom.WEEKLY_CHECK_TOTALS_SQL, run_date or s.run_date,
+                                      views, wh.path("curated", "parameterized_report"))
