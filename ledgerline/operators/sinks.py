@@ -25,8 +25,18 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows of one output partition into few files.
+
+    The ``rebalance`` hint lets adaptive execution split a hot partition
+    (a busy business-day) over several tasks and merge small ones, instead of
+    every task writing a file into every partition.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    w = df.write.mode("append")
+    w = _rebalanced(df, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -38,7 +48,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     Partitions without new rows keep their files.
     """
     (
-        df.write.mode("overwrite")
+        _rebalanced(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -84,15 +84,22 @@ def order_rows(docs: DataFrame, businesses: DataFrame) -> dict[str, DataFrame]:
 def ingest_orders(api: DataFrame, businesses: DataFrame, wh: Warehouse,
                   first: dt.date | None = None, last: dt.date | None = None,
                   only: Sequence[str] | None = None) -> DataFrame:
-    """Accepted order pages → the three order staging tables."""
+    """Accepted order pages → the three order staging tables.
+
+    The documents are parsed once and persisted for the three writes; every
+    accepted (day, business) window is replaced, also in a table for which the
+    new load has no rows.
+    """
+    ensure_checkpoint_dir(api.sparkSession)
     pages = _select_pages(api, "orders", first, last, only)
     _quarantine(pages, wh)
     _record_page_counts(pages, wh)
+    windows = landed.accepted_windows(pages).checkpoint(eager=True)
     docs = landed.landed_documents(pages).persist()
     try:
         written = []
         for name, rows in order_rows(docs, businesses).items():
-            n = _write_counted(rows, lambda df, name=name: wh.replace_staging_partitions(name, df))
+            n = _write_counted(rows, lambda df, name=name: wh.replace_staging_partitions(name, df, windows))
             log.info("ingest_orders wrote %d rows to %s", n, name)
             written.append((name, n))
     finally:
@@ -104,13 +111,15 @@ def ingest_time_entries(api: DataFrame, businesses: DataFrame, wh: Warehouse,
                         first: dt.date | None = None, last: dt.date | None = None,
                         only: Sequence[str] | None = None) -> DataFrame:
     """Accepted time-entry pages → staging ``time_entries``."""
+    ensure_checkpoint_dir(api.sparkSession)
     pages = _select_pages(api, "time_entries", first, last, only)
     _quarantine(pages, wh)
     docs = landed.landed_documents(pages)
     rows = flatten.flatten_time_entries(docs, businesses).withColumn(
         "load_business_id", F.col("restaurant_external_id")
     )
-    n = _write_counted(rows, lambda df: wh.replace_staging_partitions("time_entries", df))
+    windows = landed.accepted_windows(pages).checkpoint(eager=True)
+    n = _write_counted(rows, lambda df: wh.replace_staging_partitions("time_entries", df, windows))
     log.info("ingest_time_entries wrote %d rows", n)
     return api.sparkSession.createDataFrame([("time_entries", n)], "table_name string, rows_written bigint")
 

@@ -1,2 +1,2 @@
 -- Current live time entries.
-SELECT * FROM ({current_time_entries}) WHERE deleted = false
+SELECT * FROM ({latest_time_entries}) WHERE deleted = false

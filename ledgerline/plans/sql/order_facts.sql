@@ -1,7 +1,7 @@
 -- One row per valid current order with check totals and net line sales.
 WITH c AS (
   SELECT order_id, count(*) AS checks, sum(totalAmount) AS order_total, sum(taxAmount) AS tax_total
-  FROM ({current_order_checks}) GROUP BY order_id
+  FROM ({latest_order_checks}) GROUP BY order_id
 ),
 l AS (SELECT order_id, sum(price) AS net_sales, count(*) AS lines FROM ({sales_lines}) GROUP BY order_id)
 SELECT o.order_id, o.restaurant_external_id AS business_id, o.restaurant_name AS business_name, o.opened_local,

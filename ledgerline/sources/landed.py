@@ -47,42 +47,50 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     )
 
 
-def counted_page_summaries(pages: DataFrame) -> DataFrame:
+def counted_page_summaries(api: DataFrame) -> DataFrame:
     """Per-page facts of counted pages, with the request's verdict.
 
-    Adds ``first_empty`` (page number of the first empty array of a paginated
-    request), ``reason`` (``status``, ``body`` or NULL when accepted) and
-    ``accepted``.
+    The body is parsed where the page is stored and only the small summary
+    rows move: they are clustered once by ``request_id``, which serves the
+    copy removal and both per-request windows. Adds ``first_empty`` (first
+    empty array of a paginated request), ``reason`` (``status``, ``body`` or
+    NULL) and ``accepted``.
     """
-    info = page_summaries(pages)
+    from pyspark.sql import Window
+
+    info = page_summaries(api).repartition("request_id").dropDuplicates(PAGE_KEYS)
+    per_request = Window.partitionBy("request_id")
+    empty = F.col("is_array") & (F.col("n_docs") == 0)
+    with_first = info.withColumn("first_empty", F.min(F.when(empty, F.col("page"))).over(per_request))
     paginated = F.col("feed").isin(*PAGINATED_FEEDS)
-    first_empty = info.groupBy("request_id").agg(
-        F.min(F.when(F.col("is_array") & (F.col("n_docs") == 0), F.col("page"))).alias("first_empty")
-    )
-    counted = info.join(first_empty, "request_id").where(
+    counted = with_first.where(
         F.when(paginated, F.col("first_empty").isNull() | (F.col("page") <= F.col("first_empty")))
         .otherwise(F.col("page") == 1)
     )
-    verdict = counted.groupBy("request_id").agg(
-        F.max((F.col("http_status") != 200).cast("int")).alias("bad_status"),
-        F.max((~F.col("is_array")).cast("int")).alias("bad_body"),
-    )
-    reason = (
-        F.when(F.col("bad_status") == 1, F.lit("status"))
-        .when(F.col("bad_body") == 1, F.lit("body"))
+    bad_status = F.max((F.col("http_status") != 200).cast("int")).over(per_request)
+    bad_body = F.max((~F.col("is_array")).cast("int")).over(per_request)
+    reason = F.when(bad_status == 1, F.lit("status")).when(bad_body == 1, F.lit("body"))
+    return counted.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
+def accepted_windows(api: DataFrame) -> DataFrame:
+    """``(extract_date, load_business_id)`` of every accepted request (small)."""
+    return (
+        counted_page_summaries(api).where("accepted")
+        .select("extract_date", F.col("business_id").alias("load_business_id")).distinct()
     )
-    return counted.join(verdict, "request_id").withColumns(
-        {"reason": reason, "accepted": reason.isNull()}
-    ).drop("bad_status", "bad_body")
 
 
 def accepted_pages(api: DataFrame, feeds: list[str] | None = None) -> DataFrame:
-    """Counted pages of accepted requests, one row each, with the parsed array."""
+    """Counted pages of accepted requests, one row each, with the parsed array.
+
+    The payload is shuffled once, on ``(request_id, page)``, to drop stored
+    copies; the accepted page keys (small) are joined to it on the same keys.
+    """
     if feeds is not None:
         api = api.where(F.col("feed").isin(*feeds))
-    pages = unique_pages(api)
-    ok = counted_page_summaries(pages).where("accepted").select(*PAGE_KEYS)
-    kept = pages.join(ok, PAGE_KEYS, "left_semi")
+    ok = counted_page_summaries(api).where("accepted").select(*PAGE_KEYS)
+    kept = unique_pages(api).join(ok, PAGE_KEYS, "left_semi")
     return kept.select(*REQUEST_COLUMNS, "page", "fetched_at", page_array(F.col("payload")).alias("docs"))
 
 
@@ -107,14 +115,13 @@ def read_landed_pages(api: DataFrame) -> DataFrame:
 
 def rejected_requests(api: DataFrame) -> DataFrame:
     """One row per rejected request with its reason and stored page count."""
-    pages = unique_pages(api)
     bad = (
-        counted_page_summaries(pages)
+        counted_page_summaries(api)
         .where(~F.col("accepted"))
         .select(*REQUEST_COLUMNS, "reason")
         .dropDuplicates(["request_id"])
     )
-    stored = pages.groupBy("request_id").agg(F.countDistinct("page").alias("stored_pages"))
+    stored = api.groupBy("request_id").agg(F.countDistinct("page").alias("stored_pages"))
     return bad.join(stored, "request_id").select(*REQUEST_COLUMNS, "reason", "stored_pages")
 
 

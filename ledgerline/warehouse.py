@@ -7,9 +7,16 @@ staging). The root should be a shared, durable folder; by default it is
 derived from the session's ``spark.checkpoint.dir``.
 
 Staging tables can sit on a read-only *base*: rows stored before any dated
-load (no ``extract_date``). Loads write partitions keyed by ``extract_date``
-and the page's business into the warehouse, and a staging read is the base
-plus those partitions. Base rows are never replaced by a dated load.
+load (no ``extract_date``). Loaded rows carry ``extract_date`` and the page's
+business (``load_business_id``) and are stored partitioned by
+``extract_date``; a staging read is the base plus the loaded rows. Base rows
+are never replaced by a dated load.
+
+Reloading a (day, business) window rewrites only that day's partition: the
+day's rows of other businesses are kept, the window's rows are replaced. One
+folder per day (not per day and business) keeps files few and large when
+there are many small businesses, and the ``rebalance`` hint spreads a busy
+business's day over several files.
 """
 
 from __future__ import annotations
@@ -24,7 +31,8 @@ from ledgerline.sources.tables import read_table
 from ledgerline.specs import STAGING_TABLES, TableSpec
 
 # Partition columns of loaded staging rows.
-LOAD_PARTITIONS = ("extract_date", "load_business_id")
+LOAD_PARTITIONS = ("extract_date",)
+WINDOW_KEYS = ("extract_date", "load_business_id")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -98,9 +106,24 @@ class Warehouse:
         ensure_table(self.spark, self.staging_path(name), schema, LOAD_PARTITIONS)
         append(rows.select(*schema.names), self.staging_path(name), LOAD_PARTITIONS)
 
-    def replace_staging_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the (extract_date, business) partitions present in ``rows``."""
+    def replace_staging_partitions(self, name: str, rows: DataFrame,
+                                   windows: DataFrame | None = None) -> None:
+        """Replace the loaded (extract_date, business) windows with ``rows``.
+
+        ``windows`` lists the windows this load covers (default: those present
+        in ``rows``); a window listed without rows is emptied. The affected days
+        are rebuilt from the kept rows plus the new ones, checkpointed to cut
+        the lineage to the files being replaced, and overwritten.
+        """
         spec = STAGING_TABLES[name]
         schema = self._loaded_schema(spec)
-        ensure_table(self.spark, self.staging_path(name), schema, LOAD_PARTITIONS)
-        replace_partitions(rows.select(*schema.names), self.staging_path(name), LOAD_PARTITIONS)
+        path = self.staging_path(name)
+        ensure_table(self.spark, path, schema, LOAD_PARTITIONS)
+        ensure_checkpoint_dir(self.spark)
+        new = rows.select(*schema.names)
+        keys = (windows if windows is not None else new).select(*WINDOW_KEYS).distinct()
+        days = keys.select("extract_date").distinct()
+        old = self.read_loaded(name).join(days, "extract_date", "left_semi")
+        kept = old.join(keys, list(WINDOW_KEYS), "left_anti")
+        day = kept.unionByName(new).checkpoint(eager=True)
+        replace_partitions(day, path, LOAD_PARTITIONS)
