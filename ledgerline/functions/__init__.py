@@ -16,6 +16,7 @@ from ledgerline.functions.flags import (
     is_true,
     morning_shift,
     not_deleted,
+    not_true,
     valid_order,
 )
 
@@ -33,5 +34,6 @@ __all__ = [
     "is_true",
     "morning_shift",
     "not_deleted",
+    "not_true",
     "valid_order",
 ]

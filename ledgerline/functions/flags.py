@@ -20,22 +20,34 @@ def is_true(c: Column) -> Column:
 
 
 def not_deleted(prefix: str = "") -> Column:
-    """Rows whose ``deleted`` flag is false; NULL is dropped."""
-    return is_true(~F.col(f"{prefix}deleted"))
+    """Filter: ``deleted`` is false; NULL is dropped.
+
+    Written as plain comparisons (no ``coalesce``) so the predicate is pushed
+    into the Parquet scan; as a ``where`` it drops NULL like SQL does.
+    """
+    return F.col(f"{prefix}deleted") == F.lit(False)
 
 
 def valid_order(prefix: str = "") -> Column:
-    """A valid order: not deleted, no void date, not created in test mode.
+    """Filter: not deleted, no void date, not created in test mode.
 
     A NULL ``deleted`` or ``createdInTestMode`` makes the order invalid; the
-    order's ``voided`` flag is deliberately not tested.
+    order's ``voided`` flag is deliberately not tested. Used as a value, wrap
+    it in ``is_true``.
     """
     p = prefix
-    return is_true(
-        ~F.col(f"{p}deleted") & F.col(f"{p}voidDate").isNull() & ~F.col(f"{p}createdInTestMode")
+    return (
+        (F.col(f"{p}deleted") == F.lit(False))
+        & F.col(f"{p}voidDate").isNull()
+        & (F.col(f"{p}createdInTestMode") == F.lit(False))
     )
 
 
+def not_true(c: Column) -> Column:
+    """Filter: ``c`` is false or NULL (pushable into the scan)."""
+    return c.isNull() | (c == F.lit(False))
+
+
 def _between(secs: Column, bounds: tuple[int, int]) -> Column:
     return secs.between(bounds[0], bounds[1])
 

@@ -1,0 +1,20 @@
+"""Broadcast only what is proven small.
+
+Reference tables (businesses, holidays) are small by nature, but their size
+is checked before a broadcast hint is given: beyond the limit the hint is
+dropped and adaptive execution picks the join strategy from runtime sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a reference table may have and still be broadcast to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

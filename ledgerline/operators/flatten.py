@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.broadcast import small_side
 from ledgerline.functions.time import business_date, wall_clock
 from ledgerline.specs import (
     EMPLOYEE,
@@ -97,7 +98,7 @@ def stamp_business(rows: DataFrame, businesses: DataFrame, spec: TableSpec,
         F.col("external_id").alias("_bid"), F.col("name").alias("restaurant_name"),
         F.col("address").alias("restaurant_address"),
     )
-    out = rows.join(F.broadcast(b), rows[business_col] == b["_bid"], "left")
+    out = rows.join(small_side(b), rows[business_col] == b["_bid"], "left")
     return out.withColumn("restaurant_external_id", F.col(business_col)).drop("_bid")
 
 

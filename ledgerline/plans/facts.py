@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import local_time, valid_order
+from ledgerline.functions import local_time, not_true, valid_order
 from ledgerline.operators.versions import latest_version
 from ledgerline.settings import DEFAULT, Settings
 from ledgerline.specs import STAGING_TABLES
@@ -41,7 +41,7 @@ def sales_lines(pos_orders: DataFrame, selections: DataFrame, s: Settings = DEFA
         F.col("order_id").alias("o_order_id"), F.col("restaurant_external_id").alias("business_id"),
         "opened_local", "business_date",
     )
-    lines = current(selections, "order_check_selections").where(~F.coalesce(F.col("voided"), F.lit(False)))
+    lines = current(selections, "order_check_selections").where(not_true(F.col("voided")))
     joined = lines.join(orders, lines["order_id"] == orders["o_order_id"], "inner")
     return joined.select(
         "selection_id", "order_id", "check_id", "business_id", "opened_local", "business_date",
