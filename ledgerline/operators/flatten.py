@@ -12,7 +12,8 @@ to one ``select``:
   accept ``yyyyMMdd`` or ISO dates, numbers and booleans keep their JSON
   values;
 * top-level rows are stamped with the page's business and its name and
-  address from the business table (a small reference table, broadcast).
+  address from the business table (a small reference table, which Spark
+  broadcasts by its measured size).
 
 Orders split into three tables over one parsed frame: the order row, one row
 per check (``explode`` of ``checks``) and one row per line item (``explode``
@@ -25,7 +26,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.broadcast import small_side
 from ledgerline.functions.time import business_date, wall_clock
 from ledgerline.specs import (
     EMPLOYEE,
@@ -98,7 +98,7 @@ def stamp_business(rows: DataFrame, businesses: DataFrame, spec: TableSpec,
         F.col("external_id").alias("_bid"), F.col("name").alias("restaurant_name"),
         F.col("address").alias("restaurant_address"),
     )
-    out = rows.join(small_side(b), rows[business_col] == b["_bid"], "left")
+    out = rows.join(b, rows[business_col] == b["_bid"], "left")
     return out.withColumn("restaurant_external_id", F.col(business_col)).drop("_bid")
 
 

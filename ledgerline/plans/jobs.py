@@ -58,15 +58,20 @@ def _write_counted(rows: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
-def _quarantine(api: DataFrame, wh: Warehouse) -> None:
+def _verdicts(api: DataFrame) -> DataFrame:
+    """Counted pages with their request's verdict, computed once per load (small)."""
+    return landed.counted_page_summaries(api).checkpoint(eager=True)
+
+
+def _quarantine(api: DataFrame, wh: Warehouse, counted: DataFrame | None = None) -> None:
     """Append the rejected requests of this input to the quarantine table."""
-    bad = landed.rejected_requests(api)
+    bad = landed.rejected_requests(api, counted)
     bad.write.mode("append").parquet(wh.path("quarantine", "rejected_requests"))
 
 
-def _record_page_counts(api: DataFrame, wh: Warehouse) -> None:
+def _record_page_counts(api: DataFrame, wh: Warehouse, counted: DataFrame | None = None) -> None:
     """Append documents, checks and line items per accepted page to the load log."""
-    counts = landed.load_row_counts(api).withColumn("logged_at", F.localtimestamp())
+    counts = landed.load_row_counts(api, counted).withColumn("logged_at", F.localtimestamp())
     counts.write.mode("append").parquet(wh.path("log", "page_counts"))
 
 
@@ -92,10 +97,11 @@ def ingest_orders(api: DataFrame, businesses: DataFrame, wh: Warehouse,
     """
     ensure_checkpoint_dir(api.sparkSession)
     pages = _select_pages(api, "orders", first, last, only)
-    _quarantine(pages, wh)
-    _record_page_counts(pages, wh)
-    windows = landed.accepted_windows(pages).checkpoint(eager=True)
-    docs = landed.landed_documents(pages).persist()
+    counted = _verdicts(pages)
+    _quarantine(pages, wh, counted)
+    _record_page_counts(pages, wh, counted)
+    windows = landed.accepted_windows(pages, counted)
+    docs = landed.landed_documents(pages, counted=counted).persist()
     try:
         written = []
         for name, rows in order_rows(docs, businesses).items():
@@ -113,12 +119,13 @@ def ingest_time_entries(api: DataFrame, businesses: DataFrame, wh: Warehouse,
     """Accepted time-entry pages → staging ``time_entries``."""
     ensure_checkpoint_dir(api.sparkSession)
     pages = _select_pages(api, "time_entries", first, last, only)
-    _quarantine(pages, wh)
-    docs = landed.landed_documents(pages)
+    counted = _verdicts(pages)
+    _quarantine(pages, wh, counted)
+    docs = landed.landed_documents(pages, counted=counted)
     rows = flatten.flatten_time_entries(docs, businesses).withColumn(
         "load_business_id", F.col("restaurant_external_id")
     )
-    windows = landed.accepted_windows(pages).checkpoint(eager=True)
+    windows = landed.accepted_windows(pages, counted)
     n = _write_counted(rows, lambda df: wh.replace_staging_partitions("time_entries", df, windows))
     log.info("ingest_time_entries wrote %d rows", n)
     return api.sparkSession.createDataFrame([("time_entries", n)], "table_name string, rows_written bigint")
@@ -217,9 +224,9 @@ def daily_refresh(api: DataFrame, businesses: DataFrame, holidays: DataFrame, wh
         report.append((name, "written", _rows(df)))
 
     def publish(name: str, df: DataFrame, layer: str = "curated") -> None:
-        stored = replace_table(df, wh.path(layer, name))
+        n = _write_counted(df, lambda d: replace_table(d, wh.path(layer, name)))
         label = name if layer == "curated" else f"mart_{name}"
-        report.append((label, "written", _rows(stored)))
+        report.append((label, "written", n))
 
     def skip(name: str, layer: str = "curated") -> None:
         report.append((name if layer == "curated" else f"mart_{name}", "skipped", None))

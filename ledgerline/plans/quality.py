@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.broadcast import small_side
 from ledgerline.functions import local_time
 from ledgerline.plans.facts import current, valid_current_orders
 from ledgerline.settings import DEFAULT, Settings
@@ -110,7 +109,7 @@ def business_history(pos_orders: DataFrame, time_entries: DataFrame, businesses:
         F.min("d").alias("first_seen"), F.max("d").alias("last_seen"), F.count(F.lit(1)).alias("rows")
     )
     b = businesses.select(F.col("external_id").alias("_id"), F.col("name").alias("_n"), F.col("address").alias("_a"))
-    j = per.join(small_side(b), per["restaurant_external_id"] == b["_id"], "left")
+    j = per.join(b, per["restaurant_external_id"] == b["_id"], "left")
     is_current = F.coalesce(
         F.col("_id").isNotNull()
         & F.col("restaurant_name").eqNullSafe(F.col("_n"))

@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.broadcast import small_side
 from ledgerline.functions import daypart, local_time, month_start, valid_order, week_start
 from ledgerline.operators.timeseries import calendar_days
 from ledgerline.plans.facts import current, valid_current_orders
@@ -256,7 +255,7 @@ def weekly_sales_change(facts: DataFrame) -> DataFrame:
 def holiday_sales_lift(facts: DataFrame, holidays: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     daily = daily_net_sales(facts, s.calendar_start, s.run_date)
     h = holidays.select(F.col("holiday_date")).distinct()
-    flagged = daily.join(small_side(h), daily["business_date"] == h["holiday_date"], "left")
+    flagged = daily.join(h, daily["business_date"] == h["holiday_date"], "left")
     is_h = F.col("holiday_date").isNotNull()
     x = F.col("daily_net_sales").cast("double")
     per = flagged.groupBy("business_id").agg(

@@ -73,34 +73,41 @@ def counted_page_summaries(api: DataFrame) -> DataFrame:
     return counted.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
-def accepted_windows(api: DataFrame) -> DataFrame:
+def accepted_windows(api: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """``(extract_date, load_business_id)`` of every accepted request (small)."""
+    counted = counted if counted is not None else counted_page_summaries(api)
     return (
-        counted_page_summaries(api).where("accepted")
+        counted.where("accepted")
         .select("extract_date", F.col("business_id").alias("load_business_id")).distinct()
     )
 
 
-def accepted_pages(api: DataFrame, feeds: list[str] | None = None) -> DataFrame:
+def accepted_pages(api: DataFrame, feeds: list[str] | None = None,
+                   counted: DataFrame | None = None) -> DataFrame:
     """Counted pages of accepted requests, one row each, with the parsed array.
 
     The payload is shuffled once, on ``(request_id, page)``, to drop stored
     copies; the accepted page keys (small) are joined to it on the same keys.
+    ``counted`` may pass precomputed ``counted_page_summaries`` of ``api``.
     """
     if feeds is not None:
         api = api.where(F.col("feed").isin(*feeds))
-    ok = counted_page_summaries(api).where("accepted").select(*PAGE_KEYS)
+    counted = counted if counted is not None else counted_page_summaries(api)
+    if feeds is not None:
+        counted = counted.where(F.col("feed").isin(*feeds))
+    ok = counted.where("accepted").select(*PAGE_KEYS)
     kept = unique_pages(api).join(ok, PAGE_KEYS, "left_semi")
     return kept.select(*REQUEST_COLUMNS, "page", "fetched_at", page_array(F.col("payload")).alias("docs"))
 
 
-def landed_documents(api: DataFrame, feeds: list[str] | None = None) -> DataFrame:
+def landed_documents(api: DataFrame, feeds: list[str] | None = None,
+                     counted: DataFrame | None = None) -> DataFrame:
     """One row per document of each counted page of accepted requests.
 
     ``position`` is the 1-based index in the page's array and ``doc`` the
     document as a variant.
     """
-    pages = accepted_pages(api, feeds)
+    pages = accepted_pages(api, feeds, counted)
     return pages.select(
         *REQUEST_COLUMNS, "page", "fetched_at", F.posexplode("docs").alias("pos", "doc")
     ).withColumn("position", (F.col("pos") + 1).cast("int")).drop("pos")
@@ -113,10 +120,11 @@ def read_landed_pages(api: DataFrame) -> DataFrame:
     )
 
 
-def rejected_requests(api: DataFrame) -> DataFrame:
+def rejected_requests(api: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """One row per rejected request with its reason and stored page count."""
+    counted = counted if counted is not None else counted_page_summaries(api)
     bad = (
-        counted_page_summaries(api)
+        counted
         .where(~F.col("accepted"))
         .select(*REQUEST_COLUMNS, "reason")
         .dropDuplicates(["request_id"])
@@ -125,7 +133,7 @@ def rejected_requests(api: DataFrame) -> DataFrame:
     return bad.join(stored, "request_id").select(*REQUEST_COLUMNS, "reason", "stored_pages")
 
 
-def load_row_counts(api: DataFrame) -> DataFrame:
+def load_row_counts(api: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Documents, checks and line items carried by each counted accepted page.
 
     Counted per page with array functions on the parsed body, so no extra
@@ -138,7 +146,7 @@ def load_row_counts(api: DataFrame) -> DataFrame:
         return F.coalesce(F.try_variant_get(doc, "$.checks", "array<variant>"),
                           F.array().cast("array<variant>"))
 
-    pages = accepted_pages(api)
+    pages = accepted_pages(api, counted=counted)
     is_orders = F.col("feed").isin(*PAGINATED_FEEDS)
     checks = F.aggregate("docs", F.lit(0), lambda acc, d: acc + n_array(d, "$.checks"))
     selections = F.aggregate(
