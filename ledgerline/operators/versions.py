@@ -33,7 +33,9 @@ def latest_version(df: DataFrame, key: str, order_by: Sequence[Column | str] = (
         .groupBy(key)
         .agg(F.max(packed).alias("_best"))
     )
-    return best.select(*[F.col(f"_best._c{i}").alias(c) for i, c in enumerate(cols)])
+    # The key is taken from the grouping column itself, so the result stays
+    # hash-partitioned by it and a following join on the key needs no shuffle.
+    return best.select(*[F.col(key) if c == key else F.col(f"_best._c{i}").alias(c) for i, c in enumerate(cols)])
 
 
 def exact_distinct(df: DataFrame) -> DataFrame:

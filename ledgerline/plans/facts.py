@@ -35,9 +35,14 @@ def valid_current_orders(pos_orders: DataFrame, s: Settings = DEFAULT) -> DataFr
     return o.withColumns({"opened_local": opened, "business_date": F.to_date(opened)})
 
 
-def sales_lines(pos_orders: DataFrame, selections: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Live lines (``voided`` not true) of valid current orders."""
-    orders = valid_current_orders(pos_orders, s).select(
+def sales_lines(pos_orders: DataFrame, selections: DataFrame, s: Settings = DEFAULT,
+                valid_orders: DataFrame | None = None) -> DataFrame:
+    """Live lines (``voided`` not true) of valid current orders.
+
+    ``valid_orders`` may pass an already computed ``valid_current_orders``.
+    """
+    vo = valid_orders if valid_orders is not None else valid_current_orders(pos_orders, s)
+    orders = vo.select(
         F.col("order_id").alias("o_order_id"), F.col("restaurant_external_id").alias("business_id"),
         "opened_local", "business_date",
     )
@@ -65,7 +70,7 @@ def order_facts(pos_orders: DataFrame, checks: DataFrame, selections: DataFrame,
         F.sum("totalAmount").alias("order_total"),
         F.sum("taxAmount").alias("tax_total"),
     )
-    line_totals = sales_lines(pos_orders, selections, s).groupBy("order_id").agg(
+    line_totals = sales_lines(pos_orders, selections, s, orders).groupBy("order_id").agg(
         F.sum("price").alias("net_sales"), F.count(F.lit(1)).alias("lines")
     )
     out = orders.join(check_totals, "order_id", "left").join(line_totals, "order_id", "left")
