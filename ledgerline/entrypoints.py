@@ -195,10 +195,17 @@ def _docs(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
 
 
 def _append_staging(rows: DataFrame, wh: Warehouse, name: str, business: str) -> DataFrame:
-    """Append flattened rows to staging ``name`` and return the appended rows."""
-    wh.append_staging(name, rows.withColumn("load_business_id", F.col(business)))
-    spec_cols = [c for c in rows.columns if c != business or not business.startswith("_")]
-    return wh.read_loaded(name).select(*spec_cols)
+    """Append flattened rows to staging ``name`` and return exactly those rows.
+
+    ``business`` names the column holding the page's business; a name
+    starting with ``_`` is internal and left out of the result.
+    """
+    from ledgerline.warehouse import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(rows.sparkSession)
+    done = rows.withColumn("load_business_id", F.col(business)).checkpoint(eager=True)
+    wh.append_staging(name, done)
+    return done.select(*[c for c in rows.columns if not (c == business and business.startswith("_"))])
 
 
 def flatten_orders(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
