@@ -122,6 +122,7 @@ def _mart(df: DataFrame, wh: Warehouse, name: str, s: Settings) -> DataFrame:
 
 def mart_staff_time_entry(spark: SparkSession, tables_dir: str,
                           warehouse: Warehouse | None = None, s: Settings = DEFAULT) -> DataFrame:
+    """Brand mart copy of the staff time entry table."""
     wh = _wh(spark, tables_dir, warehouse)
     return _mart(staff_time_entry_rows(spark, tables_dir, s), wh, "staff_time_entry", s)
 
@@ -129,6 +130,7 @@ def mart_staff_time_entry(spark: SparkSession, tables_dir: str,
 def mart_staff_shift_summarized(spark: SparkSession, tables_dir: str,
                                 warehouse: Warehouse | None = None,
                                 s: Settings = DEFAULT) -> DataFrame:
+    """Brand mart copy of the daily staff shift summary."""
     wh = _wh(spark, tables_dir, warehouse)
     t = Tables(spark, tables_dir)
     summary = curated.staff_shift_summarized(staff_time_entry_rows(spark, tables_dir, s), t.holidays, s)
@@ -137,6 +139,7 @@ def mart_staff_shift_summarized(spark: SparkSession, tables_dir: str,
 
 def mart_tickets(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None,
                  s: Settings = DEFAULT) -> DataFrame:
+    """Brand mart copy of the tickets table."""
     wh = _wh(spark, tables_dir, warehouse)
     t = Tables(spark, tables_dir)
     return _mart(curated.tickets(t.pos_orders, t.order_checks, s), wh, "tickets", s)
@@ -144,6 +147,7 @@ def mart_tickets(spark: SparkSession, tables_dir: str, warehouse: Warehouse | No
 
 def mart_ticket_items(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None,
                       s: Settings = DEFAULT) -> DataFrame:
+    """Brand mart copy of the ticket items table."""
     wh = _wh(spark, tables_dir, warehouse)
     t = Tables(spark, tables_dir)
     return _mart(curated.ticket_items(t.order_check_selections, t.pos_orders, s), wh,
@@ -152,6 +156,7 @@ def mart_ticket_items(spark: SparkSession, tables_dir: str, warehouse: Warehouse
 
 def mart_tickets_summarized(spark: SparkSession, tables_dir: str,
                             warehouse: Warehouse | None = None, s: Settings = DEFAULT) -> DataFrame:
+    """Brand mart copy of the daily tickets summary."""
     wh = _wh(spark, tables_dir, warehouse)
     t = Tables(spark, tables_dir)
     summary = curated.tickets_summarized(curated.tickets(t.pos_orders, t.order_checks, s), t.holidays, s)
@@ -288,14 +293,17 @@ def dedupe_staging_replays(spark: SparkSession, tables_dir: str,
 
 
 def duplicate_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct rows, keys and versioned keys per staging table."""
     return _quality.duplicate_load_report(_staging(spark, tables_dir))
 
 
 def date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and creation-time range per staging table."""
     return _quality.date_coverage(_staging(spark, tables_dir))
 
 
 def distinct_employee_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees appearing in staged time entries."""
     return _quality.distinct_employee_ids(Tables(spark, tables_dir).time_entries)
 
 
@@ -305,6 +313,7 @@ def check_time_entry_key(spark: SparkSession, tables_dir: str, s: Settings = DEF
 
 
 def reconcile_check_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current checks whose amount or tax differs from their live lines."""
     t = Tables(spark, tables_dir)
     return _quality.reconcile_check_amounts(t.order_checks, t.order_check_selections)
 
@@ -318,16 +327,19 @@ def orphan_selections(spark: SparkSession, tables_dir: str, warehouse: Warehouse
 
 
 def orders_without_checks(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Valid current orders without any check."""
     t = Tables(spark, tables_dir)
     return _quality.orders_without_checks(t.pos_orders, t.order_checks, s)
 
 
 def split_bill_collapse(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Valid orders with several checks of identical amounts."""
     t = Tables(spark, tables_dir)
     return _quality.split_bill_collapse(t.pos_orders, t.order_checks, s)
 
 
 def business_history(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Stamped name and address history per business, with first and last day seen."""
     t = Tables(spark, tables_dir)
     return _quality.business_history(t.pos_orders, t.time_entries, t.businesses, s)
 
@@ -365,120 +377,148 @@ def order_facts(spark: SparkSession, tables_dir: str, warehouse: Warehouse | Non
 # sales reports ---------------------------------------------------------------------
 
 def item_sales_daily(spark, tables_dir):
+    """Daily lines, quantity, net sales and tax per business and menu item."""
     return _sales.item_sales_daily(sales_lines_rows(spark, tables_dir))
 
 
 def top_items_by_business(spark, tables_dir):
+    """The ten best-selling items of each business by net sales."""
     return _sales.top_items_by_business(sales_lines_rows(spark, tables_dir))
 
 
 def hourly_ticket_profile(spark, tables_dir):
+    """Orders and order totals per business, ISO weekday and local opening hour."""
     return _sales.hourly_ticket_profile(order_facts_rows(spark, tables_dir))
 
 
 def daypart_sales(spark, tables_dir):
+    """Daily orders and sales per business and daypart (lunch, dinner, other)."""
     return _sales.daypart_sales(order_facts_rows(spark, tables_dir))
 
 
 def order_source_mix(spark, tables_dir):
+    """Monthly orders, net sales and order share per business and order channel."""
     return _sales.order_source_mix(order_facts_rows(spark, tables_dir))
 
 
 def dining_option_mix(spark, tables_dir):
+    """Share of each business's net sales by dining option."""
     return _sales.dining_option_mix(sales_lines_rows(spark, tables_dir))
 
 
 def sales_category_mix(spark, tables_dir):
+    """Monthly lines, quantity and net sales per business and sales category."""
     return _sales.sales_category_mix(sales_lines_rows(spark, tables_dir))
 
 
 def discount_and_void_summary(spark, tables_dir):
+    """Monthly voided lines and discounts per business."""
     t = Tables(spark, tables_dir)
     return _sales.discount_and_void_summary(t.pos_orders, t.order_check_selections)
 
 
 def tax_summary_monthly(spark, tables_dir):
+    """Monthly taxable and tax-exempt check amounts and tax per business."""
     t = Tables(spark, tables_dir)
     return _sales.tax_summary_monthly(t.pos_orders, t.order_checks)
 
 
 def payment_status_daily(spark, tables_dir):
+    """Daily checks and value per business and payment status."""
     t = Tables(spark, tables_dir)
     return _sales.payment_status_daily(t.pos_orders, t.order_checks)
 
 
 def server_performance(spark, tables_dir):
+    """Orders, guests and sales per server and business."""
     return _sales.server_performance(order_facts_rows(spark, tables_dir))
 
 
 def guest_size_distribution(spark, tables_dir):
+    """Orders and order share per business and party size."""
     return _sales.guest_size_distribution(order_facts_rows(spark, tables_dir))
 
 
 def fulfillment_lateness(spark, tables_dir):
+    """Monthly share of promised orders closed late, and by how much."""
     return _sales.fulfillment_lateness(Tables(spark, tables_dir).pos_orders)
 
 
 def menu_price_history(spark, tables_dir):
+    """Every unit price charged per business and item, with first and last day."""
     return _sales.menu_price_history(sales_lines_rows(spark, tables_dir))
 
 
 def rolling_7day_sales(spark, tables_dir, s: Settings = DEFAULT):
+    """Dense daily net sales per business with a trailing seven-day total."""
     return _sales.rolling_7day_sales(order_facts_rows(spark, tables_dir, s), s)
 
 
 def weekly_sales_change(spark, tables_dir):
+    """Week-over-week net sales change per business; empty weeks are zero."""
     return _sales.weekly_sales_change(order_facts_rows(spark, tables_dir))
 
 
 def holiday_sales_lift(spark, tables_dir, s: Settings = DEFAULT):
+    """Average daily net sales on holidays against other calendar days."""
     return _sales.holiday_sales_lift(order_facts_rows(spark, tables_dir, s),
                                      Tables(spark, tables_dir).holidays, s)
 
 
 def sales_anomaly_days(spark, tables_dir, s: Settings = DEFAULT):
+    """Days far from the business's weekday median by a robust z-score."""
     return _sales.sales_anomaly_days(order_facts_rows(spark, tables_dir, s), s)
 
 
 def business_kpi_monthly(spark, tables_dir):
+    """Monthly orders, sales, guests, labour and labour cost per business."""
     return _sales.business_kpi_monthly(order_facts_rows(spark, tables_dir), labour_rows(spark, tables_dir))
 
 
 def labor_vs_sales_daily(spark, tables_dir):
+    """Daily labour hours and wages against net sales per business."""
     return _sales.labor_vs_sales_daily(order_facts_rows(spark, tables_dir), labour_rows(spark, tables_dir))
 
 
 # labour reports --------------------------------------------------------------------
 
 def employee_hours_weekly(spark, tables_dir):
+    """Weekly shifts, hours, overtime and regular wages per employee."""
     return _labour.employee_hours_weekly(labour_rows(spark, tables_dir))
 
 
 def overtime_report(spark, tables_dir):
+    """Monthly overtime hours and cost per business."""
     return _labour.overtime_report(labour_rows(spark, tables_dir))
 
 
 def tips_report(spark, tables_dir):
+    """Monthly tips, gratuities and sales per employee."""
     return _labour.tips_report(labour_rows(spark, tables_dir))
 
 
 def staff_on_clock_hourly(spark, tables_dir):
+    """Staff on the clock and staff-hours per business and local hour."""
     return _labour.staff_on_clock_hourly(labour_rows(spark, tables_dir))
 
 
 def multi_business_staff(spark, tables_dir):
+    """Employees who worked at more than one business."""
     return _labour.multi_business_staff(labour_rows(spark, tables_dir))
 
 
 def orders_outside_server_shift(spark, tables_dir):
+    """Valid orders whose server was not clocked in when they opened."""
     return _labour.orders_outside_server_shift(order_facts_rows(spark, tables_dir), labour_rows(spark, tables_dir))
 
 
 def open_time_entries(spark, tables_dir):
+    """Live entries without a clock-out and how long they have been open."""
     return _labour.open_time_entries(labour_rows(spark, tables_dir))
 
 
 def shift_anomalies(spark, tables_dir):
+    """Suspicious live time entries, one row per entry and reason."""
     return _labour.shift_anomalies(labour_rows(spark, tables_dir))
 
 
@@ -622,42 +662,49 @@ def streaming_ticket_counts_hourly(spark, tables_dir, warehouse: Warehouse | Non
 # approximate reports, baskets, forecasts ------------------------------------------------
 
 def approx_distinct_items_daily(spark, tables_dir):
+    """Approximate distinct items per business and day (HyperLogLog++)."""
     from ledgerline.plans import approx
 
     return approx.approx_distinct_items_daily(sales_lines_rows(spark, tables_dir))
 
 
 def approx_heavy_items(spark, tables_dir):
+    """Items with at least one percent of their business's lines."""
     from ledgerline.plans import approx
 
     return approx.approx_heavy_items(sales_lines_rows(spark, tables_dir))
 
 
 def approx_ticket_percentiles(spark, tables_dir):
+    """Approximate median, 90th and 99th percentile order totals per business."""
     from ledgerline.plans import approx
 
     return approx.approx_ticket_percentiles(order_facts_rows(spark, tables_dir))
 
 
 def basket_pairs(spark, tables_dir, min_count: int = 20):
+    """Item pairs bought together on a check, with support, confidence and lift."""
     from ledgerline.plans import baskets
 
     return baskets.basket_pairs(sales_lines_rows(spark, tables_dir), min_count)
 
 
 def frequent_itemsets(spark, tables_dir):
+    """All frequent itemsets per business, down to the minimum support."""
     from ledgerline.plans import baskets
 
     return baskets.frequent_itemsets(sales_lines_rows(spark, tables_dir))
 
 
 def sales_forecast(spark, tables_dir, cut: _dt.date | None = None, s: Settings = DEFAULT):
+    """Daily net sales forecast per business for the fourteen days after the cut."""
     from ledgerline.plans import forecast
 
     return forecast.sales_forecast(order_facts_rows(spark, tables_dir, s), cut, s)
 
 
 def labor_demand_forecast(spark, tables_dir, s: Settings = DEFAULT):
+    """Staff hours needed per business, day and hour for the next fourteen days."""
     from ledgerline.plans import forecast
 
     staff = _labour.staff_on_clock_hourly(labour_rows(spark, tables_dir), s)
@@ -665,6 +712,7 @@ def labor_demand_forecast(spark, tables_dir, s: Settings = DEFAULT):
 
 
 def item_demand_forecast(spark, tables_dir, s: Settings = DEFAULT):
+    """Daily quantity per business and item for the next week."""
     from ledgerline.plans import forecast
 
     return forecast.item_demand_forecast(sales_lines_rows(spark, tables_dir, s), None, s)
