@@ -64,3 +64,42 @@ def test_ticket_counts_hourly(spark, request, which):
     d = request.getfixturevalue(which)
     got = _run_in_two_sessions(spark, d, lambda st, wh: stream_jobs.ticket_counts_hourly(spark, st, wh))
     assert_same(spark_rows(got), duck_rows(duck(d), load("streaming_ticket_counts_hourly")))
+
+
+API_SCHEMA = (
+    "request_id long, business_id string, feed string, extract_date date, page int, "
+    "http_status int, fetched_at timestamp_ntz, payload string"
+)
+
+
+def test_incomplete_request_is_held_until_its_last_page(spark):
+    import datetime as dt
+
+    day = dt.date(2025, 11, 3)
+    at = dt.datetime(2025, 11, 4, 14)
+    # Made-up pages: one order request split over two arrivals, plus a copy of page 1.
+    first = [(7, "b1", "orders", day, 1, 200, at, '[{"guid": "o1", "checks": [{"guid": "c1"}]}]')]
+    second = [(7, "b1", "orders", day, 2, 200, at, "[]"),
+              (7, "b1", "orders", day, 1, 200, at, '[{"guid": "o1", "checks": [{"guid": "c1"}]}]')]
+    src = tempfile.mkdtemp(prefix="ledgerline-held-")
+    businesses = spark.createDataFrame([("b1", "B", "Biz", "Addr")], "external_id string, name_simple string, name string, address string")
+    wh = Warehouse.scratch(spark)
+    spark.createDataFrame(first, API_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "a"))
+    _flatten_into(src, "a")
+
+    def stream():
+        return page_stream(spark, src, "*.parquet", max_files_per_trigger=1)
+
+    out = stream_jobs.incremental_ingest(spark, stream(), businesses, wh)
+    assert out.count() == 0
+    spark.createDataFrame(second, API_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "b"))
+    _flatten_into(src, "b")
+    out = {(r.table_name, r.row_count) for r in stream_jobs.incremental_ingest(spark, stream(), businesses, wh).collect()}
+    assert out == {("pos_orders", 1), ("order_checks", 1)}
+
+
+def _flatten_into(src, folder):
+    """Link the part files of ``src/folder`` into ``src`` so the stream sees them as new files."""
+    for f in os.listdir(os.path.join(src, folder)):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(src, folder, f), os.path.join(src, f"{folder}-{f}"))
