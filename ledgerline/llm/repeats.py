@@ -86,16 +86,18 @@ def equal_windows(packed: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
-    """``key``, ``ranges`` (first word, words) that repeated windows cover, for documents that have any.
+    """``id``, ``mark``, ``ranges`` (first word, words) that repeated windows cover, for documents that have any.
 
-    ``docs`` has ``key`` and ``text``.
+    ``docs`` has ``id``, ``mark`` (which tells rows with the same id apart) and ``text``.
     """
+    keys = f"id {docs.schema['id'].dataType.simpleString()}, mark int"
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             row, at, count, least, places = minimiser_runs(split_words(part.column("text")), size)
             yield pa.RecordBatch.from_arrays(
-                [part.column("key").take(pa.array(row)), pa.array(at), pa.array(count), pa.array(least), pa.array(places)],
-                ["key", "at", "windows", "minimiser", "places"])
+                [*_keys(part, row), pa.array(at), pa.array(count), pa.array(least), pa.array(places)],
+                [*KEYS, "at", "windows", "minimiser", "places"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -104,9 +106,9 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
             at, count, *rest = lists.flatten().flatten()
             ends = [(a, a + n + size - 1) for a, n in zip(at.to_pylist(), count.to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [part.column("key").take(pa.array(row)), at, *rest,
+                [*_keys(part, row), at, *rest,
                  pa.array([words.row(r, a, b) for r, (a, b) in zip(row.tolist(), ends)], pa.binary()).cast(pa.string())],
-                ["key", "at", "minimiser", "buckets", "packed"])
+                [*KEYS, "at", "minimiser", "buckets", "packed"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _whole_buckets(batches):
@@ -115,35 +117,49 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
             again = count > 1
             opens = np.flatnonzero(again & ~(np.r_[False, again[:-1]] & (np.r_[-1, string[:-1]] == string)))
             length = np.add.reduceat(again.astype(np.int64), opens) if len(opens) else opens
-            keys = part.column("key")
-            key = keys.take(pa.array(string[opens]))
-            alone = pc.binary_join_element_wise("\n", key, pa.array(at[opens]).cast(pa.string()), "")
-            yield pa.RecordBatch.from_arrays([key, pa.array(at[opens]), pa.array(length), alone, pa.array(opens >= 0)], FOUND)
+            # What is known already must meet nothing: no window holds a line feed.
+            own = [pc.fill_null(c.cast(pa.string()), "") for c in (*_keys(part, string[opens]), pa.array(at[opens]))]
+            alone = pc.binary_join_element_wise(*own, "\n")
+            yield pa.RecordBatch.from_arrays(
+                [*_keys(part, string[opens]), pa.array(at[opens]), pa.array(length), alone, pa.array(opens >= 0)], FOUND)
             shared = np.flatnonzero(part.column("buckets").to_numpy()[string] > 1)
             shared = shared[np.unique(kind[shared], return_index=True)[1]]
             packed = [x.as_py().split(" ") for x in part.column("packed").take(pa.array(string[shared]))]
             yield pa.RecordBatch.from_arrays(
-                [keys.take(pa.array(string[shared])), pa.array(at[shared]), pa.array(np.ones(len(shared), np.int64)),
+                [*_keys(part, string[shared]), pa.array(at[shared]), pa.array(np.ones(len(shared), np.int64)),
                  pa.array([" ".join(w[p:p + size]) for w, p in zip(packed, place[shared].tolist())], pa.string()),
                  pa.array(again[shared])], FOUND)
 
-    found = docs.mapInArrow(runs, "key string, at bigint, windows bigint, minimiser bigint, places bigint")
+    found = docs.mapInArrow(runs, f"{keys}, at bigint, windows bigint, minimiser bigint, places bigint")
     often = found.groupBy("minimiser").agg(F.sum("places").alias("n")).where("n > 1").select(
         "minimiser", F.ceil(F.col("n") / BUCKET_STRINGS).alias("buckets"))
-    wanted = found.join(often, "minimiser").groupBy("key").agg(
+    wanted = found.drop("places").join(often, "minimiser").groupBy(*KEYS).agg(
         F.collect_set(F.struct("at", "windows", "minimiser", "buckets")).alias("runs"))
-    strings = docs.join(wanted, "key").mapInArrow(
-        cut, "key string, at bigint, minimiser bigint, buckets bigint, packed string")
+    strings = _matched(docs, wanted, "inner").mapInArrow(
+        cut, f"{keys}, at bigint, minimiser bigint, buckets bigint, packed string")
     bucket = ["minimiser", "bucket"]
-    dealt = strings.withColumn("bucket", F.pmod(F.xxhash64("key", "at"), "buckets"))
+    dealt = strings.withColumn("bucket", F.pmod(F.xxhash64(*KEYS, "at"), "buckets"))
     windows = dealt.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(
-        sort, "key string, at bigint, windows bigint, window string, again boolean")
+        sort, f"{keys}, at bigint, windows bigint, window string, again boolean")
     met = windows.withColumn("met", F.count("*").over(Window.partitionBy("window")))
-    return met.where("again OR met > 1").groupBy("key").agg(
+    return met.where("again OR met > 1").groupBy(*KEYS).agg(
         F.collect_set(F.struct("at", (F.col("windows") + (size - 1)).alias("words"))).alias("ranges"))
 
 
-FOUND = ["key", "at", "windows", "window", "again"]
+KEYS = ["id", "mark"]
+FOUND = [*KEYS, "at", "windows", "window", "again"]
+
+
+def _keys(part: pa.RecordBatch, row: np.ndarray) -> list[pa.Array]:
+    return [part.column(c).take(pa.array(row)) for c in KEYS]
+
+
+def _matched(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Documents with the last column of ``found``; a NULL id matches itself."""
+    value = found.columns[-1]
+    other = found.select(F.col("id").alias("found_id"), F.col("mark").alias("found_mark"), value)
+    return docs.join(other, docs["id"].eqNullSafe(other["found_id"]) & (docs["mark"] == other["found_mark"]), how).select(
+        *docs.columns, value)
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,8 +191,7 @@ def remove_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text
     row that is stored twice repeats itself, and both lose their windows.
     """
     rows = docs.select(
-        F.concat_ws("-", F.hex(F.xxhash64(text_col)), F.hex(F.xxhash64(F.col(id_col)))).alias("key"),
-        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+        F.col(id_col).alias("id"), F.hash(text_col).alias("mark"), F.col(text_col).cast("string").alias("text"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -197,5 +212,5 @@ def remove_repeats(docs: DataFrame, size: int = 35, id_col: str = "doc_id", text
                 ["id", "n_words", "n_removed", "kept"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.join(repeated_windows(rows.select("key", "text"), size), "key", "left").mapInArrow(
+    return _matched(rows, repeated_windows(rows, size), "left").mapInArrow(
         keep, f"id {kind}, n_words bigint, n_removed bigint, kept string").withColumnRenamed("id", id_col)
