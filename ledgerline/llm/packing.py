@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -47,28 +48,31 @@ def word_encoder(tokenizer_file: str) -> Encoder:
     every change between letters, digits and symbols: there a text's ids are
     those of its words one after another.
     """
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    model = tokenizer.model
-    # Printable ASCII without "<", which may open a special token: such words
-    # need no normaliser, and their parts repeat much more often than they do.
-    plain = re.compile(rb"[!-;=-~]+")
-    parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    model, alphabet = tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    # Printable ASCII without "<", which may open a special token, and Latin-1
+    # letters: such words need no normaliser but lower case, and their parts
+    # repeat much more often than they do.
+    plain = re.compile(r"[!-;=-~À-ÖØ-öø-ÿ]+")
+    parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
     class Parts(dict):
         def __missing__(self, part: str) -> bytes:
-            ids = self[part] = np.array([t.id for t in model.tokenize(part)], "<u4").tobytes()
+            spelt = part if part.isascii() else alphabet.pre_tokenize_str(part)[0][0]
+            ids = self[part] = array("I", [t.id for t in model.tokenize(spelt)]).tobytes()
             return ids
 
     known_parts = Parts()
 
     class Known(dict):
         def __missing__(self, word: bytes) -> bytes:
-            if plain.fullmatch(word):
-                ids = b"".join(map(known_parts.__getitem__, parts.findall(word.decode().lower())))
+            text = word.decode()
+            if plain.fullmatch(text):
+                ids = b"".join(map(known_parts.__getitem__, parts.findall(text.lower())))
             else:
-                ids = np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+                ids = array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
             self[word] = ids
             return ids
 
