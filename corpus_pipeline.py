@@ -50,10 +50,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces secrets in the texts by a mark; every document stays."""
     found = secret_scan.findings_by_row(docs, secret_scan.scan_unseen(docs))
-    text = secret_scan.redacted("text", "findings")
-    changed = F.size("findings") > 0
-    columns = {"text": text, "n_chars": F.when(changed, F.char_length(text).cast("bigint")).otherwise(F.col("n_chars"))}
-    return found.select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
+    clean = found.withColumn("text", secret_scan.redacted("text", "findings"))
+    # Counted on the finished column: in one projection, Spark would reuse parts of the unfinished text.
+    n_chars = F.when(F.size("findings") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars"))
+    return clean.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
