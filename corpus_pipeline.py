@@ -51,7 +51,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Replaces secrets in the texts by a mark; every document stays."""
     found = secret_scan.findings_by_row(docs, secret_scan.scan_unseen(docs))
     clean = found.withColumn("text", secret_scan.redacted("text", "findings"))
-    # Counted on the finished column: in one projection, Spark would reuse parts of the unfinished text.
+    # Counted on the finished column: next to the replacing expression itself, the count comes out too small.
     n_chars = F.when(F.size("findings") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", n_chars).select(*docs.columns)
 
