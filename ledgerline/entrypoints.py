@@ -26,8 +26,10 @@ from ledgerline.plans import quality as _quality
 from ledgerline.plans import sales as _sales
 from ledgerline.settings import DEFAULT, Settings
 from ledgerline.sources.tables import Tables
+from ledgerline.specs import POS_ORDERS, TIME_ENTRIES
 from ledgerline.warehouse import Warehouse
-from ledgerline.operators.sinks import clone_schema, insert_select, replace_table
+from ledgerline.operators.sinks import clone_schema, ensure_table, insert_select, replace_table
+from ledgerline.operators.versions import latest_version
 
 log = logging.getLogger(__name__)
 
@@ -169,17 +171,18 @@ def mart_tickets_summarized(spark: SparkSession, tables_dir: str,
 DEFAULT_WINDOW_DAYS = 28
 
 
-def read_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per document of each counted page of accepted requests."""
-    return _landed.read_landed_pages(Tables(spark, tables_dir).api_responses)
+def read_landed_pages(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """One row per document of each counted page of accepted requests; rejected ones go to quarantine."""
+    pages = Tables(spark, tables_dir).api_responses
+    _jobs.quarantine(pages, _wh(spark, tables_dir, warehouse))
+    return _landed.read_landed_pages(pages)
 
 
 def quarantine_bad_pages(spark: SparkSession, tables_dir: str,
                          warehouse: Warehouse | None = None) -> DataFrame:
-    """Rejected requests, written to the quarantine table."""
+    """The quarantine table, with the rejected requests of all landed pages added."""
     wh = _wh(spark, tables_dir, warehouse)
-    bad = _landed.rejected_requests(Tables(spark, tables_dir).api_responses)
-    return replace_table(bad, wh.path("quarantine", "rejected_requests"))
+    return spark.read.parquet(_jobs.quarantine(Tables(spark, tables_dir).api_responses, wh))
 
 
 def load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -574,56 +577,55 @@ def incremental_summary_refresh(spark, tables_dir, warehouse: Warehouse | None =
 
 # current-state merges ----------------------------------------------------------------
 
-def _existing(spark, path, spec):
-    """The current-state table at ``path``, created empty on first use."""
-    from ledgerline.operators.sinks import ensure_table
-
-    ensure_table(spark, path, spec.schema())
-    return spark.read.schema(spec.schema()).parquet(path)
+def _merge(spark, path, spec, staged, landed_rows, **options) -> DataFrame:
+    """Merge rows into the current-state table at ``path``, which the first merge creates."""
+    schema = spec.schema().add(_jobs.FROM_LANDED, "boolean")
+    ensure_table(spark, path, schema)
+    existing = spark.read.schema(schema).parquet(path)
+    merged = _jobs.merge_current(existing, staged, landed_rows, spec.key, spec.names, **options)
+    return replace_table(merged, path).drop(_jobs.FROM_LANDED)
 
 
 def current_orders(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
     """Upsert landed orders into the current orders table by ``order_id``."""
-    from ledgerline.specs import POS_ORDERS
-
     wh = _wh(spark, tables_dir, warehouse)
     t = Tables(spark, tables_dir)
-    path = wh.path("current", "orders")
     landed_rows = _flatten.flatten_orders(_docs(spark, tables_dir, "orders"), t.businesses)
-    merged = _jobs.merge_current(_existing(spark, path, POS_ORDERS), t.pos_orders, landed_rows, "order_id", POS_ORDERS.names)
-    return _jobs.publish_current(merged, path)
+    return _merge(spark, wh.path("current", "orders"), POS_ORDERS, t.pos_orders, landed_rows)
 
 
 def current_time_entries(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge landed time entries: insert, replace older versions, delete deleted ones."""
-    from ledgerline.specs import TIME_ENTRIES
-
     wh = _wh(spark, tables_dir, warehouse)
     t = Tables(spark, tables_dir)
-    path = wh.path("current", "time_entries")
     landed_rows = _flatten.flatten_time_entries(_docs(spark, tables_dir, "time_entries"), t.businesses)
-    existing = _existing(spark, path, TIME_ENTRIES)
-    merged = _jobs.merge_current(existing, t.time_entries, landed_rows, "time_entry_id",
-                                 TIME_ENTRIES.names, deleted_removes=True)
-    return _jobs.publish_current(merged, path)
+    return _merge(spark, wh.path("current", "time_entries"), TIME_ENTRIES, t.time_entries, landed_rows,
+                  deleted_removes=True)
 
 
 def current_employees(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
-    """Current roster: latest version of each landed employee and its number of jobs."""
-    from ledgerline.operators.versions import latest_version
+    """Merge landed employees into the current roster: latest version and number of jobs of each.
 
+    The stored roster has whole versions and job ids, so that later merges
+    compare and count as one merge of all pages would.
+    """
     wh = _wh(spark, tables_dir, warehouse)
-    t = Tables(spark, tables_dir)
     docs = _docs(spark, tables_dir, "employees")
-    emp = _flatten.flatten_employees(docs, t.businesses)
-    latest = latest_version(emp, "employee_id")
-    jobs = _flatten.employee_job_bridge(docs).groupBy("employee_id").agg(F.countDistinct("job_id").alias("jobs"))
-    out = latest.join(jobs, "employee_id", "left").select(
+    path = wh.path("current", "employees")
+    emp = _flatten.flatten_employees(docs, Tables(spark, tables_dir).businesses)
+    ensure_table(spark, path, emp.withColumn("job_ids", F.array().cast("array<string>")).schema)
+    existing = spark.read.parquet(path)
+    latest = latest_version(existing.select(*emp.columns).unionByName(emp), "employee_id")
+    job_ids = _flatten.employee_job_bridge(docs).select("employee_id", "job_id").unionByName(
+        existing.select("employee_id", F.explode("job_ids").alias("job_id"))
+    ).groupBy("employee_id").agg(F.collect_set("job_id").alias("job_ids"))
+    merged = latest.join(job_ids, "employee_id", "left").withColumn(
+        "job_ids", F.coalesce("job_ids", F.array().cast("array<string>")))
+    return replace_table(merged, path).select(
         "employee_id", F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
         F.col("restaurant_external_id").alias("business_id"), "deleted",
-        F.col("modifiedDate").alias("modified"), F.coalesce("jobs", F.lit(0)).cast("bigint").alias("jobs"),
+        F.col("modifiedDate").alias("modified"), F.size("job_ids").cast("bigint").alias("jobs"),
     )
-    return _jobs.publish_current(out, wh.path("current", "employees"))
 
 
 # streaming -----------------------------------------------------------------------------
@@ -732,12 +734,15 @@ def custom_feed(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFr
 def parameterized_report(spark, tables_dir, warehouse: Warehouse | None = None,
                          sql: str | None = None, run_date: _dt.date | None = None,
                          s: Settings = DEFAULT) -> DataFrame:
-    """Replace a table from run-date parameterised SQL (default: weekly check totals)."""
+    """Replace a table from run-date parameterised SQL (default: weekly check totals).
+
+    The SQL names its tables in braces, such as ``{pos_orders}``; staging
+    tables have the current version of each row.
+    """
     from ledgerline.plans import custom
 
     wh = _wh(spark, tables_dir, warehouse)
     t = Tables(spark, tables_dir)
-    views = {n: t.get(n) for n in ("pos_orders", "order_checks", "order_check_selections", "time_entries",
-                                   "holidays")}
+    views = {n: _facts.current(t.get(n), n) for n in STAGING_NAMES} | {"holidays": t.holidays}
     return custom.parameterized_table(spark, sql or custom.WEEKLY_CHECK_TOTALS_SQL, run_date or s.run_date,
                                       views, wh.path("curated", "parameterized_report"))

@@ -1,13 +1,15 @@
 """Writing tables.
 
 Every write goes through Spark's writers, so a lost executor only reruns its
-tasks and a failed job leaves the previous files of an overwritten
-partition in place until the commit.
+tasks. Replacing a table or some of its partitions is a dynamic partition
+overwrite: new files are written aside and take the place of the old ones when
+the job commits. A failed job leaves the old rows readable, and the new rows may
+be derived from the ones that they replace.
 
-* ``replace_table``: full refresh of a curated table.
+* ``replace_table``: full refresh of a table.
 * ``append``: add rows to a table.
-* ``replace_partitions``: dynamic partition overwrite, so reloading a
-  business and day replaces exactly that partition and a rerun is a no-op.
+* ``replace_partitions``: replace the partitions that a load covers, so a rerun
+  changes nothing.
 * ``clone_schema`` and ``insert_select``: create an empty table with a query's
   schema, then fill it by position.
 """
@@ -16,15 +18,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+# A table's folder is named dataset=<table>: to Spark it is one partition of its
+# layer's folder, which a dynamic overwrite replaces as a whole.
+DATASET = "dataset"
+
+
+def table_folder(layer: str, name: str) -> str:
+    return f"{layer}/{DATASET}={name}"
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the table at ``path`` (a ``table_folder``) by ``df`` and return the stored table."""
+    layer, name = path.rstrip("/").rsplit(f"/{DATASET}=", 1)
+    written = Observation()
+    counted = df.observe(written, F.count(F.lit(1)).alias("rows")).withColumn(DATASET, F.lit(name))
+    _overwrite(counted, layer, [DATASET])
+    if not written.get.get("rows"):
+        _empty(df, path)
     return df.sparkSession.read.parquet(path)
 
 
+def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    (
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by).parquet(path)
+    )
+
+
+def _empty(df: DataFrame, path: str) -> None:
+    """Leave no rows at ``path``: a dynamic overwrite without rows replaces nothing."""
+    df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
+
+
 def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows of one output partition into few files.
 
@@ -42,17 +70,16 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     w.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic overwrite).
+def replace_partitions(df: DataFrame, path: str, column: str, covered: Sequence = ()) -> None:
+    """Replace the partitions of ``column`` that ``df`` has rows for.
 
-    Partitions without new rows keep their files.
+    Partitions listed in ``covered`` are emptied if ``df`` has no rows for
+    them; all others keep their files.
     """
-    (
-        _rebalanced(df, partition_by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    written = Observation()
+    _overwrite(_rebalanced(df, [column]).observe(written, F.collect_set(column).alias("partitions")), path, [column])
+    for value in sorted(set(covered) - set(written.get.get("partitions") or ())):
+        _empty(df.drop(column), f"{path}/{column}={value}")
 
 
 def clone_schema(df: DataFrame, path: str) -> None:

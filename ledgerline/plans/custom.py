@@ -5,8 +5,8 @@
   the page's request columns) to one or more tables. ``load_feed`` runs it
   and writes each table.
 * ``parameterized_table`` runs user SQL with a ``:run_date`` named parameter
-  over views of the given DataFrames and replaces the resulting table, the
-  way the curated tables are defined.
+  over the given DataFrames and replaces the resulting table, the way the
+  curated tables are defined.
 """
 
 from __future__ import annotations
@@ -75,8 +75,8 @@ SELECT o.restaurant_external_id AS business_id,
        to_date(o.openedDate - INTERVAL 7 HOURS) AS business_date,
        count(DISTINCT o.order_id) AS orders,
        sum(c.totalAmount) AS total_amount
-FROM pos_orders o
-JOIN order_checks c ON c.order_id = o.order_id
+FROM {pos_orders} o
+JOIN {order_checks} c ON c.order_id = o.order_id
 WHERE o.deleted = false AND o.voidDate IS NULL AND o.createdInTestMode = false
   AND to_date(o.openedDate - INTERVAL 7 HOURS) BETWEEN date_sub(:run_date, 6) AND :run_date
 GROUP BY 1, 2
@@ -85,7 +85,9 @@ GROUP BY 1, 2
 
 def parameterized_table(spark: SparkSession, sql: str, run_date: dt.date, views: dict[str, DataFrame],
                         path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``sql`` evaluated for ``run_date``."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return replace_table(spark.sql(sql, args={"run_date": run_date}), path)
+    """Replace the table at ``path`` with ``sql`` evaluated for ``run_date``.
+
+    ``{name}`` in ``sql`` stands for the DataFrame of that name in ``views``;
+    the session's own views stay as they are.
+    """
+    return replace_table(spark.sql(sql, args={"run_date": run_date}, **views), path)

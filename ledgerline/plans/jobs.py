@@ -22,12 +22,12 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ledgerline.functions import local_time
 from ledgerline.operators import flatten
-from ledgerline.operators.sinks import ensure_table, replace_partitions, replace_table
-from ledgerline.operators.timeseries import calendar_days, flag_holidays, zero_fill
+from ledgerline.operators.sinks import ensure_table, replace_table
 from ledgerline.operators.versions import latest_version
 from ledgerline.plans import curated
 from ledgerline.settings import DEFAULT, Settings
@@ -55,7 +55,8 @@ def _select_pages(api: DataFrame, feed: str, first: dt.date | None, last: dt.dat
 def _write_counted(rows: DataFrame, write) -> int:
     obs = Observation()
     write(rows.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
+    # Spark plans a write that is known to be empty without the counter.
+    return int(obs.get.get("rows", 0))
 
 
 def _verdicts(api: DataFrame) -> DataFrame:
@@ -63,10 +64,14 @@ def _verdicts(api: DataFrame) -> DataFrame:
     return landed.counted_page_summaries(api).checkpoint(eager=True)
 
 
-def _quarantine(api: DataFrame, wh: Warehouse, counted: DataFrame | None = None) -> None:
-    """Append the rejected requests of this input to the quarantine table."""
+def quarantine(api: DataFrame, wh: Warehouse, counted: DataFrame | None = None) -> str:
+    """Add rejected requests that are not yet there to the quarantine table; returns its path."""
     bad = landed.rejected_requests(api, counted)
-    bad.write.mode("append").parquet(wh.path("quarantine", "rejected_requests"))
+    path = wh.path("quarantine", "rejected_requests")
+    ensure_table(api.sparkSession, path, bad.schema)
+    known = api.sparkSession.read.schema(bad.schema).parquet(path).select("request_id")
+    bad.join(known, "request_id", "left_anti").select(*bad.columns).write.mode("append").parquet(path)
+    return path
 
 
 def _record_page_counts(api: DataFrame, wh: Warehouse, counted: DataFrame | None = None) -> None:
@@ -98,7 +103,7 @@ def ingest_orders(api: DataFrame, businesses: DataFrame, wh: Warehouse,
     ensure_checkpoint_dir(api.sparkSession)
     pages = _select_pages(api, "orders", first, last, only)
     counted = _verdicts(pages)
-    _quarantine(pages, wh, counted)
+    quarantine(pages, wh, counted)
     _record_page_counts(pages, wh, counted)
     windows = landed.accepted_windows(pages, counted)
     docs = landed.landed_documents(pages, counted=counted).persist()
@@ -120,7 +125,7 @@ def ingest_time_entries(api: DataFrame, businesses: DataFrame, wh: Warehouse,
     ensure_checkpoint_dir(api.sparkSession)
     pages = _select_pages(api, "time_entries", first, last, only)
     counted = _verdicts(pages)
-    _quarantine(pages, wh, counted)
+    quarantine(pages, wh, counted)
     docs = landed.landed_documents(pages, counted=counted)
     rows = flatten.flatten_time_entries(docs, businesses).withColumn(
         "load_business_id", F.col("restaurant_external_id")
@@ -133,9 +138,12 @@ def ingest_time_entries(api: DataFrame, businesses: DataFrame, wh: Warehouse,
 
 def ingest_employees(api: DataFrame, businesses: DataFrame, wh: Warehouse) -> DataFrame:
     """Employee feed → ``employee`` and ``employee_job_ref``, replaced per business."""
+    ensure_checkpoint_dir(api.sparkSession)
     pages = api.where(F.col("feed") == "employees")
-    _quarantine(pages, wh)
-    docs = landed.landed_documents(pages).persist()
+    counted = _verdicts(pages)
+    quarantine(pages, wh, counted)
+    loaded = landed.accepted_windows(pages, counted).select("load_business_id").distinct()
+    docs = landed.landed_documents(pages, counted=counted).persist()
     try:
         emp = flatten.flatten_employees(docs, businesses, extra=("extract_date",)).withColumn(
             "load_business_id", F.col("restaurant_external_id")
@@ -143,9 +151,7 @@ def ingest_employees(api: DataFrame, businesses: DataFrame, wh: Warehouse) -> Da
         bridge = _bridge_with_business(docs)
         out = []
         for name, rows in (("employee", emp), ("employee_job_ref", bridge)):
-            n = _write_counted(
-                rows, lambda df, name=name: replace_partitions(df, wh.path("staging", name), ["load_business_id"])
-            )
+            n = _write_counted(rows, lambda df, name=name: wh.replace_businesses(name, df, loaded))
             out.append((name, n))
     finally:
         docs.unpersist()
@@ -189,22 +195,19 @@ def backfill_windows(api: DataFrame, businesses: DataFrame, wh: Warehouse,
                      only: Sequence[str] | None = None) -> DataFrame:
     """Reload the listed businesses and days from landed pages.
 
-    Only windows with accepted pages are replaced (dynamic partition
-    overwrite writes nothing elsewhere); rerunning gives the same staging.
+    Only windows with accepted pages are replaced; rerunning gives the same
+    staging. The counts cover the feeds that were loaded for each window.
     """
     ingest_orders(api, businesses, wh, first, last, only)
     ingest_time_entries(api, businesses, wh, first, last, only)
-    loaded = (
-        landed.accepted_pages(
-            _select_pages(api, "orders", first, last, only).unionByName(
-                _select_pages(api, "time_entries", first, last, only)
-            )
-        )
-        .where(F.size("docs") > 0)
-        .select(F.col("business_id").alias("k_business"), F.col("extract_date").alias("k_date"))
-        .distinct()
-    )
-    return staging_counts(wh, STAGING_TABLES.keys(), loaded)
+
+    def loaded(feed: str) -> DataFrame:
+        pages = landed.counted_page_summaries(_select_pages(api, feed, first, last, only))
+        return pages.where("accepted AND n_docs > 0").select(
+            F.col("business_id").alias("k_business"), F.col("extract_date").alias("k_date")).distinct()
+
+    return staging_counts(wh, ORDER_TABLES, loaded("orders")).unionByName(
+        staging_counts(wh, ["time_entries"], loaded("time_entries")))
 
 
 def _rows(df: DataFrame) -> int:
@@ -261,131 +264,76 @@ def daily_refresh(api: DataFrame, businesses: DataFrame, holidays: DataFrame, wh
 
 def incremental_summary_refresh(api: DataFrame, businesses: DataFrame, holidays: DataFrame,
                                 wh: Warehouse, s: Settings = DEFAULT) -> DataFrame:
-    """Refresh ``tickets_summarized`` for the business-days new orders touch.
+    """Load orders and bring ``tickets_summarized`` up to date.
 
-    If the summary table does not exist yet it is built in full from the
-    current staging first. Then the landed orders are loaded, the tickets of
-    the orders they carry (new orders, or new checks of known orders) name
-    the affected (series, date) keys, and only those keys are recomputed from
-    staging; a new series gets every calendar date.
+    ``tickets_daily`` holds the figures of every business-day that has tickets.
+    Only business-days with an order that the load brings, changes or drops are
+    recomputed there. The dense summary is then derived from that small table
+    alone, so new calendar days, holidays, series and vanished series appear as
+    in a full rebuild.
     """
     spark = api.sparkSession
     ensure_checkpoint_dir(spark)
-    path = wh.path("curated", "tickets_summarized")
-    base = curated.tickets(wh.read_staging("pos_orders"), wh.read_staging("order_checks"), s)
-    ensure_table(spark, path, curated.tickets_summarized(base, holidays, s).schema)
-    if spark.read.parquet(path).limit(1).count() == 0:
-        replace_table(curated.tickets_summarized(base, holidays, s), path)
+    daily_path = wh.path("curated", "tickets_daily")
+    orders, checks = wh.read_staging("pos_orders"), wh.read_staging("order_checks")
+    everything = curated.tickets_daily(curated.tickets(orders, checks, s), s)
+    ensure_table(spark, daily_path, everything.schema)
+    if spark.read.parquet(daily_path).isEmpty():
+        replace_table(everything, daily_path)
+
+    windows = landed.accepted_windows(api.where(F.col("feed") == "orders")).checkpoint()
+    days = [r.extract_date for r in windows.select("extract_date").distinct().collect()]
+
+    def loaded(name: str) -> DataFrame:
+        rows = wh.read_loaded(name).where(F.col("extract_date").isin(days))
+        return rows.join(windows, ["extract_date", "load_business_id"], "left_semi")
+
+    def business_days(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("restaurant_external_id").alias("a_business"),
+                           F.to_date(local_time(F.col("openedDate"), s.local_offset_hours)).alias("a_date"))
+
+    def order_ids() -> DataFrame:
+        return loaded("pos_orders").select("order_id").unionByName(loaded("order_checks").select("order_id"))
+
+    # What the load replaces has to be noted before it is gone.
+    old_ids, old_days = order_ids().distinct().checkpoint(), business_days(loaded("pos_orders")).distinct().checkpoint()
     ingest_orders(api, businesses, wh)
-    loaded = (
-        landed.accepted_pages(api, ["orders"])
-        .select(F.col("extract_date").alias("k_date"), F.col("business_id").alias("k_business"))
-        .distinct()
-    )
+    orders, checks = wh.read_staging("pos_orders"), wh.read_staging("order_checks")
+    touched = old_ids.unionByName(order_ids()).distinct()
+    affected = old_days.unionByName(
+        business_days(orders.join(touched, "order_id", "left_semi"))).distinct().checkpoint()
 
-    def this_load(name: str) -> DataFrame:
-        rows = wh.read_loaded(name)
-        return rows.join(
-            loaded, (rows["extract_date"] == loaded["k_date"]) & (rows["load_business_id"] == loaded["k_business"]),
-            "left_semi",
-        )
+    def is_affected(business: Column, day: Column) -> Column:
+        return (business == F.col("a_business")) & day.eqNullSafe(F.col("a_date"))
+
+    local_day = F.to_date(local_time(F.col("openedDate"), s.local_offset_hours))
+    orders = orders.join(affected, is_affected(F.col("restaurant_external_id"), local_day), "left_semi")
+    checks = checks.join(orders.select("order_id"), "order_id", "left_semi")
+    kept = spark.read.parquet(daily_path).join(
+        affected, is_affected(F.col("business_id"), F.col("business_date")), "left_anti")
+    daily = replace_table(kept.unionByName(curated.tickets_daily(curated.tickets(orders, checks, s), s)), daily_path)
+    return replace_table(curated.dense_tickets(daily, holidays, s), wh.path("curated", "tickets_summarized"))
 
-    touched = this_load("pos_orders").select("order_id").unionByName(
-        this_load("order_checks").select("order_id")
-    ).where(F.col("order_id").isNotNull()).distinct()
-    orders = wh.read_staging("pos_orders")
-    checks = wh.read_staging("order_checks")
-    new_tickets = curated.tickets(
-        orders.join(touched, "order_id", "left_semi"), checks.join(touched, "order_id", "left_semi"), s
-    )
-    keys = new_tickets.select(F.to_date("opened_date").alias("business_date"), *curated.TICKET_SERIES).distinct()
-    old = spark.read.parquet(path)
-    old_series = old.select(*curated.TICKET_SERIES).distinct()
-    series_keys = keys.select(*curated.TICKET_SERIES).distinct()
-    brand_new = series_keys.join(
-        old_series, [series_keys[c].eqNullSafe(old_series[c]) for c in curated.TICKET_SERIES], "left_anti"
-    )
-    cal = calendar_days(s.calendar_start, s.run_date)
-    in_cal = F.col("business_date").between(F.lit(s.calendar_start), F.lit(max(s.calendar_start, s.run_date)))
-    affected = keys.where(in_cal).unionByName(
-        brand_new.select(F.explode(cal).alias("business_date"), *curated.TICKET_SERIES)
-    ).distinct().checkpoint()
-    # Only orders of the affected businesses and local dates can feed the
-    # affected keys; checks are narrowed to those orders before the join.
-    day_keys = affected.select(F.col("business_id").alias("a_business"), F.col("business_date").alias("a_date")).distinct()
-    local_day = F.to_date(F.col("openedDate") - F.make_dt_interval(F.lit(0), F.lit(s.local_offset_hours)))
-    orders_aff = orders.join(
-        day_keys, (orders["restaurant_external_id"] == day_keys["a_business"]) & (local_day == day_keys["a_date"]),
-        "left_semi",
-    )
-    checks_aff = checks.join(orders_aff.select("order_id").distinct(), "order_id", "left_semi")
-    key_cols = ["business_date", *curated.TICKET_SERIES]
-    dated = curated.tickets(orders_aff, checks_aff, s).withColumn("business_date", F.to_date("opened_date"))
-    relevant = dated.join(affected, [dated[c] == affected[c] for c in key_cols], "left_semi")
-    recomputed = _summary_for_keys(relevant.drop("business_date"), affected, holidays, s)
-    kept = old.join(affected, [old[c].eqNullSafe(affected[c]) for c in key_cols], "left_anti")
-    result = kept.unionByName(recomputed).checkpoint()
-    return replace_table(result, path)
-
-
-def _summary_for_keys(tickets_df: DataFrame, keys: DataFrame, holidays: DataFrame, s: Settings) -> DataFrame:
-    """Tickets summary rows for exactly the given (date, series) keys."""
-    from ledgerline.functions import seconds_of_day
-    from ledgerline.operators.timeseries import null_rejecting_join, suffix_keys
-
-    secs = seconds_of_day(F.col("opened_date"))
-    daily = tickets_df.groupBy(F.to_date("opened_date").alias("business_date"), *curated.TICKET_SERIES).agg(
-        F.count(F.lit(1)).alias("ticket_count"),
-        F.count_if(secs.between(s.lunch[0], s.lunch[1])).alias("lunch_ticket_count"),
-        F.count_if(secs.between(s.dinner[0], s.dinner[1])).alias("dinner_ticket_count"),
-        F.avg("total_amount").alias("avg_ticket_amount"),
-        F.sum("total_amount").alias("total_ticket_amount"),
-        F.min("total_amount").alias("min_ticket_amount"),
-        F.max("total_amount").alias("max_ticket_amount"),
-    )
-    key_cols = ["business_date", *curated.TICKET_SERIES]
-    out = null_rejecting_join(keys, suffix_keys(daily, key_cols), key_cols)
-    out = out.withColumns(zero_fill({
-        "ticket_count": "bigint", "lunch_ticket_count": "bigint", "dinner_ticket_count": "bigint",
-        "avg_ticket_amount": "decimal(22,6)", "total_ticket_amount": "decimal(28,2)",
-        "min_ticket_amount": "decimal(18,2)", "max_ticket_amount": "decimal(18,2)",
-    }))
-    out = flag_holidays(out, "business_date", holidays)
-    return out.select(
-        "business_date", *curated.TICKET_SERIES, "ticket_count", "lunch_ticket_count",
-        "dinner_ticket_count", "avg_ticket_amount", "total_ticket_amount", "min_ticket_amount",
-        "max_ticket_amount", "is_holiday",
-    )
+
+# Marks rows of a current-state table that came from landed pages; they win ties against staged ones.
+FROM_LANDED = "from_landed"
 
 
 def merge_current(existing: DataFrame | None, staged: DataFrame | None, landed_rows: DataFrame,
                   key: str, columns: Sequence[str], deleted_removes: bool = False) -> DataFrame:
     """Current state per key: the greatest ``modifiedDate``; a tie goes to landed rows.
 
-    ``existing`` is the current table before the merge (its rows rank like
-    landed rows, so merging twice changes nothing); remaining ties go to the
-    greatest row. With ``deleted_removes`` a key whose winning version is
-    deleted is dropped.
+    The result has ``columns`` and ``from_landed``, as has ``existing``, the
+    current table before the merge. A row keeps its origin, so several merges
+    give the same table as one. Remaining ties go to the greatest row. With
+    ``deleted_removes`` a key whose winning version is deleted is dropped.
     """
-    parts = [landed_rows.select(*columns).withColumn("_landed", F.lit(1))]
+    cand = landed_rows.select(*columns, F.lit(True).alias(FROM_LANDED))
     if staged is not None:
-        parts.append(staged.select(*columns).withColumn("_landed", F.lit(0)))
+        cand = cand.unionByName(staged.select(*columns, F.lit(False).alias(FROM_LANDED)))
     if existing is not None:
-        parts.append(existing.select(*columns).withColumn("_landed", F.lit(1)))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    best = latest_version(cand, key, order_by=("modifiedDate", "_landed"), columns=list(columns))
+        cand = cand.unionByName(existing.select(*columns, FROM_LANDED))
+    best = latest_version(cand, key, order_by=("modifiedDate", FROM_LANDED), columns=[*columns, FROM_LANDED])
     if deleted_removes:
         best = best.where(~F.coalesce(F.col("deleted"), F.lit(False)))
     return best
-
-
-def publish_current(result: DataFrame, path: str) -> DataFrame:
-    """Overwrite a current-state table from a result that may read it.
-
-    The result is checkpointed to the shared checkpoint folder first, which
-    cuts its lineage to the old files before they are replaced.
-    """
-    ensure_checkpoint_dir(result.sparkSession)
-    return replace_table(result.checkpoint(), path)

@@ -141,7 +141,8 @@ def open_time_entries(labour: DataFrame, as_of: dt.datetime = dt.datetime(2025,
                       s: Settings = DEFAULT) -> DataFrame:
     e = labour.where(F.col("outDate").isNull() & F.col("inDate").isNotNull())
     clock_in = local_time(F.col("inDate"), s.local_offset_hours)
-    t = F.lit(as_of).cast("timestamp_ntz")
+    # As text, since a Python datetime would be shifted by the session's time zone.
+    t = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     return e.select(
         "time_entry_id", "employee_id", F.col("restaurant_external_id").alias("business_id"),
         clock_in.alias("clock_in"), _hours_between(clock_in, t).alias("hours_open"),

@@ -26,7 +26,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sinks import ensure_table, replace_partitions
+from ledgerline.operators.sinks import append, ensure_table, replace_partitions, replace_table, table_folder
 from ledgerline.sources.tables import read_table
 from ledgerline.specs import STAGING_TABLES, TableSpec
 
@@ -36,11 +36,17 @@ WINDOW_KEYS = ("extract_date", "load_business_id")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for written tables and checkpoints."""
+    """The cluster's shared folder for written tables and checkpoints.
+
+    Only a local session, whose executors share the driver's disk, may do
+    without ``spark.checkpoint.dir``.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -63,7 +69,7 @@ class Warehouse:
         return cls(spark, f"{shared_root(spark)}/ledgerline-{uuid.uuid4().hex}", staging_base)
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        return table_folder(f"{self.root}/{layer}", name)
 
     # staging -----------------------------------------------------------------
     def staging_path(self, name: str) -> str:
@@ -100,8 +106,6 @@ class Warehouse:
 
     def append_staging(self, name: str, rows: DataFrame) -> None:
         """Append loaded rows (with ``extract_date`` and ``load_business_id``)."""
-        from ledgerline.operators.sinks import append
-
         schema = self._loaded_schema(STAGING_TABLES[name])
         ensure_table(self.spark, self.staging_path(name), schema, LOAD_PARTITIONS)
         append(rows.select(*schema.names), self.staging_path(name), LOAD_PARTITIONS)
@@ -111,19 +115,23 @@ class Warehouse:
         """Replace the loaded (extract_date, business) windows with ``rows``.
 
         ``windows`` lists the windows this load covers (default: those present
-        in ``rows``); a window listed without rows is emptied. The affected days
-        are rebuilt from the kept rows plus the new ones, checkpointed to cut
-        the lineage to the files being replaced, and overwritten.
+        in ``rows``); a window listed without rows is emptied. The affected days,
+        a few values, are collected so that only their partitions are read;
+        they are rebuilt from the kept rows plus the new ones.
         """
         spec = STAGING_TABLES[name]
         schema = self._loaded_schema(spec)
         path = self.staging_path(name)
         ensure_table(self.spark, path, schema, LOAD_PARTITIONS)
-        ensure_checkpoint_dir(self.spark)
         new = rows.select(*schema.names)
         keys = (windows if windows is not None else new).select(*WINDOW_KEYS).distinct()
-        days = keys.select("extract_date").distinct()
-        old = self.read_loaded(name).join(days, "extract_date", "left_semi")
-        kept = old.join(keys, list(WINDOW_KEYS), "left_anti")
-        day = kept.unionByName(new).checkpoint(eager=True)
-        replace_partitions(day, path, LOAD_PARTITIONS)
+        days = [r.extract_date for r in keys.select("extract_date").distinct().collect()]
+        kept = self.read_loaded(name).where(F.col("extract_date").isin(days)).join(keys, list(WINDOW_KEYS), "left_anti")
+        replace_partitions(kept.unionByName(new), path, "extract_date", covered=days)
+
+    def replace_businesses(self, name: str, rows: DataFrame, businesses: DataFrame) -> None:
+        """Replace the rows of ``businesses`` (``load_business_id``) in a staging table without days."""
+        path = self.staging_path(name)
+        ensure_table(self.spark, path, rows.schema)
+        kept = self.spark.read.schema(rows.schema).parquet(path).join(businesses, "load_business_id", "left_anti")
+        replace_table(kept.select(*rows.columns).unionByName(rows), path)
