@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,8 +34,8 @@ def approx_ticket_percentiles(facts: DataFrame, accuracy: int = 1000) -> DataFra
 def approx_heavy_items(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Items with at least ``share`` of their business's lines, with their counts."""
     per_item = lines.groupBy("business_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
-    n = F.sum("c").over(Window.partitionBy("business_id"))
-    with_n = per_item.withColumn("n", n)
+    # A total per business and a join, as a window would bring all items of a business into one task.
+    with_n = per_item.join(per_item.groupBy("business_id").agg(F.sum("c").alias("n")), "business_id")
     return with_n.where(F.col("item_id").isNotNull() & (F.col("c") >= F.lit(share) * F.col("n"))).select(
         "business_id", "item_id", F.col("c").cast("bigint").alias("est_lines")
     )

@@ -5,13 +5,13 @@
   by the facts) is forecast in its own group with a small set of weekly
   seasonal candidates: last week's value, the mean and the median of the same
   weekday over the last four and eight weeks, and a level-adjusted weekday
-  mean. The candidate with the lowest absolute error on the business's own
-  last 14 days (forecast from the data before them) is used.
-* ``labor_demand_forecast``: staff hours per business, day and hour, from
-  forecast sales, the weekday-hour shape of sales and the historical staff
-  hours per unit of sales.
+  mean. The candidate with the lowest absolute error over several past spans of
+  14 days, each forecast from the data before it, is used.
+* ``labor_demand_forecast``: staff hours per business, day and hour: the hour's
+  usual staffing, scaled by forecast sales against the weekday's usual sales.
 * ``item_demand_forecast``: daily quantity per business and item for the
-  next week, the same-weekday mean of the last four weeks.
+  next week, the same-weekday mean of the last four weeks; items that were not
+  sold in them are listed with 0.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from ledgerline.settings import DEFAULT, Settings
 
 HORIZON = 14
 HOLDOUT = 14
+FOLDS = 6
 
 # Ship this module's functions to Python workers by value, so the grouped
 # pandas step also runs where the package itself is not installed.
@@ -75,20 +76,21 @@ def _candidates(y: np.ndarray, horizon: int) -> dict[str, np.ndarray]:
     base = np.nanmean(m8, axis=0)
     recent, older = y[-14:].mean() if n else 0.0, y[-56:].mean() if n else 0.0
     scale = recent / older if older > 0 else 1.0
-    out["level_mean8"] = base * min(max(scale, 0.5), 2.0)
+    out["level_mean8"] = base * scale
     return {k: np.nan_to_num(np.maximum(v, 0.0)) for k, v in out.items()}
 
 
-def forecast_series(y: np.ndarray, horizon: int = HORIZON, holdout: int = HOLDOUT) -> np.ndarray:
-    """Pick the candidate that did best on the last ``holdout`` days, then forecast."""
+def forecast_series(y: np.ndarray, horizon: int = HORIZON, holdout: int = HOLDOUT, folds: int = FOLDS) -> np.ndarray:
+    """Pick the candidate that did best over the last ``folds`` spans of ``holdout`` days, then forecast."""
     if len(y) == 0:
         return np.zeros(horizon)
-    best = "last_week"
-    if len(y) > holdout + 7:
-        train, test = y[:-holdout], y[-holdout:]
-        errors = {k: np.abs(v - test).sum() for k, v in _candidates(train, holdout).items()}
-        best = min(errors, key=lambda k: (errors[k], k != "last_week"))
-    return _candidates(y, horizon)[best]
+    now = _candidates(y, horizon)
+    errors = dict.fromkeys(now, 0.0)
+    for end in range(len(y), holdout + 7, -holdout)[:folds]:
+        past, test = y[:end - holdout], y[end - holdout:end]
+        for k, v in _candidates(past, holdout).items():
+            errors[k] += np.abs(v - test).sum()
+    return now[min(errors, key=lambda k: (errors[k], k != "last_week"))]
 
 
 def sales_forecast(facts: DataFrame, cut: dt.date | None = None, s: Settings = DEFAULT,
@@ -109,36 +111,41 @@ def sales_forecast(facts: DataFrame, cut: dt.date | None = None, s: Settings = D
 
 
 def labor_demand_forecast(facts: DataFrame, staff_hourly: DataFrame, cut: dt.date | None = None,
-                          s: Settings = DEFAULT, weeks: int = 8) -> DataFrame:
+                          s: Settings = DEFAULT, horizon: int = HORIZON) -> DataFrame:
     """Staff hours needed per business, forecast day and hour.
 
-    hours = forecast daily sales × the business's share of sales in that
-    weekday-hour × staff hours per unit of sales in that weekday-hour, both
-    over the last ``weeks`` weeks before the cut.
+    Every weekday-hour that ever had staff or sales gets a row, so opening and
+    closing work counts. Usual figures are means over all such weekdays since
+    the business's first day on record. Without usual sales to compare with,
+    staffing stays as usual.
     """
     cut = cut or s.run_date
-    since = cut - dt.timedelta(days=7 * weeks)
-    recent = facts.where(F.col("business_date").between(F.lit(since + dt.timedelta(days=1)), F.lit(cut)))
-    sales_wh = recent.groupBy(
-        "business_id", iso_weekday(F.col("business_date")).alias("weekday"), F.hour("opened_local").alias("hour")
-    ).agg(F.sum("net_sales").cast("double").alias("sales"))
-    day_tot = sales_wh.groupBy("business_id", "weekday").agg(F.sum("sales").alias("day_sales"))
-    staff = staff_hourly.where(F.col("slot_date").between(F.lit(since + dt.timedelta(days=1)), F.lit(cut))).groupBy(
-        "business_id", iso_weekday(F.col("slot_date")).alias("weekday"), "hour"
-    ).agg(F.sum("staff_hours").alias("staff_hours"))
-    shape = sales_wh.join(day_tot, ["business_id", "weekday"]).join(
-        staff, ["business_id", "weekday", "hour"], "left"
-    ).select(
-        "business_id", "weekday", "hour",
-        F.when(F.col("day_sales") > 0, F.col("sales") / F.col("day_sales")).otherwise(0.0).alias("share"),
-        F.when(F.col("sales") > 0, F.coalesce("staff_hours", F.lit(0.0)) / F.col("sales")).otherwise(0.0).alias("hours_per_sale"),
-    )
-    fc = sales_forecast(facts, cut, s).withColumn("weekday", iso_weekday(F.col("forecast_date")))
-    out = fc.join(shape, ["business_id", "weekday"])
-    return out.select(
+    hourly = facts.where(F.col("business_date") <= F.lit(cut)).select(
+        "business_id", F.col("business_date").alias("day"), F.hour("opened_local").alias("hour"),
+        F.col("net_sales").cast("double").alias("sales"), F.lit(0.0).alias("staff_hours"),
+    ).unionByName(staff_hourly.where(F.col("slot_date") <= F.lit(cut)).select(
+        "business_id", F.col("slot_date").alias("day"), "hour", F.lit(0.0).alias("sales"), "staff_hours"))
+    slots = hourly.groupBy("business_id", iso_weekday(F.col("day")).alias("weekday"), "hour").agg(
+        F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"), F.sum("staff_hours").alias("staff_hours"),
+        F.min("day").alias("first"))
+    weekdays = slots.groupBy("business_id", "weekday").agg(F.sum("sales").alias("day_sales"))
+    begun = slots.groupBy("business_id").agg(F.min("first").alias("begun"))
+    coming = begun.select("business_id", "begun", F.explode(calendar_days(
+        cut + dt.timedelta(days=1), cut + dt.timedelta(days=horizon))).alias("forecast_date"))
+    # Days of the same weekday from the first day on record up to the cut.
+    since = F.date_diff(F.lit(cut), F.col("begun"))
+    back = F.pmod(F.date_diff(F.lit(cut), F.col("forecast_date")), F.lit(7))
+    coming = coming.withColumns({
+        "weekday": iso_weekday(F.col("forecast_date")), "n": F.floor((since - back) / 7) + 1})
+    predicted = sales_forecast(facts, cut, s, horizon)
+    day = coming.join(weekdays, ["business_id", "weekday"]).join(predicted, ["business_id", "forecast_date"], "left")
+    sold = F.col("day_sales") > 0
+    expected = F.coalesce("predicted_net_sales", F.lit(0.0))
+    growth = F.when(sold, expected * F.col("n") / F.col("day_sales")).otherwise(1.0)
+    return day.join(slots.drop("first"), ["business_id", "weekday"]).select(
         "business_id", "forecast_date", F.col("hour").cast("int").alias("hour"),
-        (F.col("predicted_net_sales") * F.col("share")).alias("predicted_sales"),
-        (F.col("predicted_net_sales") * F.col("share") * F.col("hours_per_sale")).alias("predicted_staff_hours"),
+        F.when(sold, expected * F.col("sales") / F.col("day_sales")).otherwise(0.0).alias("predicted_sales"),
+        (F.col("staff_hours") / F.col("n") * growth).alias("predicted_staff_hours"),
     )
 
 
@@ -147,11 +154,12 @@ def item_demand_forecast(lines: DataFrame, cut: dt.date | None = None, s: Settin
     """Quantity per business, item and day for the ``horizon`` days after the cut."""
     cut = cut or s.run_date
     first = cut - dt.timedelta(days=7 * weeks - 1)
-    recent = lines.where(F.col("business_date").between(F.lit(first), F.lit(cut)) & F.col("item_id").isNotNull())
+    sold = lines.where((F.col("business_date") <= F.lit(cut)) & F.col("item_id").isNotNull())
+    recent = sold.where(F.col("business_date") >= F.lit(first))
     per = recent.groupBy("business_id", "item_id", iso_weekday(F.col("business_date")).alias("weekday")).agg(
         (F.sum("quantity").cast("double") / weeks).alias("predicted_quantity")
     )
-    items = recent.select("business_id", "item_id").distinct()
+    items = sold.select("business_id", "item_id").distinct()
     days = F.sequence(F.lit(cut + dt.timedelta(days=1)), F.lit(cut + dt.timedelta(days=horizon)))
     grid = items.select("business_id", "item_id", F.explode(days).alias("forecast_date")).withColumn(
         "weekday", iso_weekday(F.col("forecast_date"))

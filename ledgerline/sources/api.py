@@ -6,8 +6,9 @@ function inside ``mapInPandas`` tasks, so requests run in parallel across the
 cluster, one task per partition of the windows. Paginated feeds are read page
 by page until the first empty JSON array; a status other than 200 or a body
 that is not a JSON array ends the request and is landed as it is (the landed
-page reader then rejects the whole request). A request that exceeds
-``max_pages`` fails the task instead of looping forever.
+page reader then rejects the whole request). A request may have any number of
+pages; one that gets the same page twice in a row is going round in circles and
+fails its task. Each page is handed on as it arrives.
 
 Request ids are a hash of the window and a caller-chosen run label, so a task
 retried after a lost executor lands the same ids again.
@@ -39,8 +40,8 @@ PAGE_SCHEMA = (
 )
 
 
-class PageLimitExceeded(RuntimeError):
-    """A paginated request returned more pages than allowed."""
+class RepeatedPage(RuntimeError):
+    """A paginated request returned the same documents for two pages in a row."""
 
 
 def _is_empty_array(body: str) -> bool | None:
@@ -52,8 +53,7 @@ def _is_empty_array(body: str) -> bool | None:
 
 
 def fetch_pages(windows: DataFrame, fetch: Fetch, run_label: str = "",
-                paginated: tuple[str, ...] = PAGINATED_FEEDS, max_pages: int = 10_000,
-                parallelism: int | None = None) -> DataFrame:
+                paginated: tuple[str, ...] = PAGINATED_FEEDS, parallelism: int | None = None) -> DataFrame:
     """Landed page rows for every request window.
 
     ``windows`` needs ``business_id``, ``feed`` and ``request_date``; other
@@ -69,24 +69,21 @@ def fetch_pages(windows: DataFrame, fetch: Fetch, run_label: str = "",
 
     def run(batches):
         for pdf in batches:
-            out = []
             for req in pdf.to_dict("records"):
-                page = 1
+                page, previous = 1, None
                 while True:
                     status, body = fetch(req, page)
-                    out.append((req["request_id"], req["business_id"], req["feed"], req["request_date"],
-                                page, int(status), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body))
+                    row = (req["request_id"], req["business_id"], req["feed"], req["request_date"],
+                           page, int(status), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body)
+                    yield pd.DataFrame([row], columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
                     if int(status) != 200 or req["feed"] not in paged:
                         break
                     empty = _is_empty_array(body)
                     if empty is None or empty:
                         break
-                    page += 1
-                    if page > max_pages:
-                        raise PageLimitExceeded(
-                            f"request {req['request_id']} of feed {req['feed']} exceeded {max_pages} pages"
-                        )
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
+                    if body == previous:
+                        raise RepeatedPage(f"request {req['request_id']} of feed {req['feed']} repeats page {page - 1}")
+                    page, previous = page + 1, body
 
     return requests.mapInPandas(run, PAGE_SCHEMA)
 

@@ -24,12 +24,26 @@ from pyspark.sql import functions as F
 from ledgerline.specs import PAGINATED_FEEDS
 
 PAGE_KEYS = ["request_id", "page"]
+# Pages up to this size are surely parsed as one variant, whose binary form can be larger than the text.
+VARIANT_BYTES = 16 << 20
 REQUEST_COLUMNS = ["request_id", "business_id", "feed", "extract_date"]
 
 
 def page_array(payload: Column) -> Column:
-    """The body as an array of variants, NULL if it is not a JSON array."""
-    return F.try_variant_get(F.try_parse_json(payload), "$", "array<variant>")
+    """The body as an array of variants, NULL if it is not a JSON array.
+
+    A variant holds 128 MiB at most. A longer page is split into its documents
+    first, and each is parsed by itself; a single document above that size fails
+    the job instead of being lost.
+    """
+    whole = F.try_variant_get(F.try_parse_json(payload), "$", "array<variant>")
+    documents = F.transform(F.from_json(payload, "array<string>"), lambda d: F.parse_json(F.coalesce(d, F.lit("null"))))
+    return F.coalesce(whole, F.when(F.octet_length(payload) > VARIANT_BYTES, documents))
+
+
+def _accept_repeated_keys(pages: DataFrame) -> None:
+    """Let the session parse objects that repeat a key (the last value counts), as JSON allows."""
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def unique_pages(api: DataFrame) -> DataFrame:
@@ -39,6 +53,7 @@ def unique_pages(api: DataFrame) -> DataFrame:
 
 def page_summaries(pages: DataFrame) -> DataFrame:
     """Small per-page facts: status, whether the body is an array, its length."""
+    _accept_repeated_keys(pages)
     docs = page_array(F.col("payload"))
     return pages.select(
         *REQUEST_COLUMNS, "page", "http_status", "fetched_at",

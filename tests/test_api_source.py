@@ -57,9 +57,17 @@ def test_request_ids_are_stable(spark):
     assert a == b
 
 
-def test_page_cap_fails_instead_of_looping(spark):
-    def endless(request, page):
-        return 200, json.dumps([{"guid": str(page)}])
+def test_repeated_page_fails_instead_of_looping(spark):
+    def circling(request, page):
+        return 200, json.dumps([{"guid": str(min(page, 5))}])
 
-    with pytest.raises(Exception, match="exceeded 5 pages"):
-        api.fetch_pages(_windows(spark), endless, max_pages=5).collect()
+    with pytest.raises(Exception, match="repeats page 5"):
+        api.fetch_pages(_windows(spark), circling).collect()
+
+
+def test_long_request_is_fetched_to_its_end(spark):
+    def long(request, page):
+        return 200, json.dumps([{"guid": str(page)}] if page <= 12_000 else [])
+
+    windows = _windows(spark).where("feed = 'orders' AND business_id = 'b1'")
+    assert api.fetch_pages(windows, long).count() == 12_001

@@ -83,3 +83,12 @@ def test_bad_status_or_body_rejects_the_request(spark):
     assert sorted(r.request_id for r in landed.read_landed_pages(api).collect()) == [3]
     bad = {r.request_id: r.reason for r in landed.rejected_requests(api).collect()}
     assert bad == {1: "status", 2: "body"}
+
+
+def test_object_with_a_repeated_key_is_loaded(spark):
+    # Made up for the test: JSON allows the repetition, the last value counts.
+    page = spark.createDataFrame(
+        [(1, "b", "employees", None, 1, 200, None, '[{"guid": "a", "guid": "b"}]')],
+        "request_id long, business_id string, feed string, extract_date date, page int, http_status int, "
+        "fetched_at timestamp_ntz, payload string")
+    assert [r.document for r in landed.read_landed_pages(page).collect()] == ['{"guid":"b"}']

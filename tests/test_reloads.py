@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import entrypoints as ep
 from ledgerline.operators.sinks import replace_table
-from ledgerline.plans import curated, jobs
+from ledgerline.plans import curated, forecast, jobs, labour
 from ledgerline.settings import DEFAULT
 from ledgerline.warehouse import Warehouse
 from tests.compare import assert_same, spark_rows
@@ -162,3 +162,28 @@ def test_employees_missing_from_new_pages_stay(spark, tmp_path):
 
     merge("first", worker("e1", "j1", 10), worker("e2", "j1", 10))
     assert merge("second", worker("e2", "j2", 12), worker("e3", "j1", 10)) == {("e1", 10, 1), ("e2", 12, 2), ("e3", 10, 1)}
+
+
+def test_hours_open_do_not_depend_on_the_session_time_zone(spark):
+    entry = spark.sql("""SELECT 't1' AS time_entry_id, 'e1' AS employee_id, 'b1' AS restaurant_external_id,
+        TIMESTAMP_NTZ '2025-10-31 12:00:00' AS inDate, CAST(NULL AS TIMESTAMP_NTZ) AS outDate""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert [r.hours_open for r in labour.open_time_entries(entry).collect()] == [19.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_labour_forecast_keeps_hours_without_sales(spark):
+    # Two Fridays with two staff hours at 9 before opening and sales of 100 at 12.
+    facts = spark.sql("""SELECT 'b1' AS business_id, d AS business_date, 100.0 AS net_sales,
+        CAST(d AS TIMESTAMP_NTZ) + INTERVAL 12 HOURS AS opened_local
+        FROM VALUES (DATE '2025-10-24'), (DATE '2025-10-31') AS t(d)""")
+    staff = spark.sql("""SELECT 'b1' AS business_id, d AS slot_date, 9 AS hour, 2.0D AS staff_hours
+        FROM VALUES (DATE '2025-10-24'), (DATE '2025-10-31') AS t(d)""")
+    got = {(r.forecast_date, r.hour): r for r in forecast.labor_demand_forecast(facts, staff).collect()}
+    friday = dt.date(2025, 11, 7)
+    assert set(got) == {(d, h) for d in (friday, dt.date(2025, 11, 14)) for h in (9, 12)}
+    assert got[friday, 9].predicted_staff_hours == pytest.approx(2 * got[friday, 12].predicted_sales / 100)
+    assert got[friday, 9].predicted_staff_hours > 0
