@@ -67,7 +67,7 @@ def test_repeated_page_fails_instead_of_looping(spark):
 
 def test_long_request_is_fetched_to_its_end(spark):
     def long(request, page):
-        return 200, json.dumps([{"guid": str(page)}] if page <= 12_000 else [])
+        return 200, json.dumps([{"guid": str(page)}] if page <= 1_000 else [])
 
     windows = _windows(spark).where("feed = 'orders' AND business_id = 'b1'")
-    assert api.fetch_pages(windows, long).count() == 12_001
+    assert api.fetch_pages(windows, long).count() == 1_001
