@@ -7,7 +7,6 @@ Reloads append exact repeats, and re-sent entities append newer versions.
   (NULL lowest, text by code point). Expressed as ``max`` of a struct per key,
   so partial aggregation collapses repeats map-side before the shuffle and a
   key with many versions never needs a sort of all its rows.
-* ``exact_distinct``: drop rows equal in every column.
 * ``duplicate_profile``: rows, distinct rows, keys and versioned keys.
 """
 
@@ -38,10 +37,6 @@ def latest_version(df: DataFrame, key: str, order_by: Sequence[Column | str] = (
     return best.select(*[F.col(key) if c == key else F.col(f"_best._c{i}").alias(c) for i, c in enumerate(cols)])
 
 
-def exact_distinct(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
-
 def duplicate_profile(df: DataFrame, key: str) -> DataFrame:
     """``rows, distinct_rows, keys, versioned_keys`` of one table, as one row.
 

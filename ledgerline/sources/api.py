@@ -86,11 +86,3 @@ def fetch_pages(windows: DataFrame, fetch: Fetch, run_label: str = "",
                     page, previous = page + 1, body
 
     return requests.mapInPandas(run, PAGE_SCHEMA)
-
-
-def employee_requests(businesses: DataFrame, day: dt.date) -> DataFrame:
-    """One employee-feed request per business (the feed has no window)."""
-    return businesses.select(
-        F.col("external_id").alias("business_id"), F.lit("employees").alias("feed"),
-        F.lit(day).alias("request_date"),
-    )
