@@ -36,13 +36,22 @@ class Rule:
     version: int = 1
 
 
+KEY_BEGINS = "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+# What may stand between two lines of a key: white space, written line ends, quotes and marks of comments.
+KEY_GAP = r"""(?:\\[nrt]|[\s\\"'>#*|,;])"""
+# Up to the key's end line, or without one as far as lines of Base64 follow. Possessive, so long texts need no deep stack.
+KEY_BODY = (
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{KEY_GAP}*+(?:Proc-Type|DEK-Info): [^\r\n\\]*+)*+(?:{KEY_GAP}*+[A-Za-z0-9+/]{{16,}}+=*+)++"
+    rf"(?:{KEY_GAP}*+[A-Za-z0-9+/]++(?:=++|(?=[\r\n\\\"']|\z)))?+)?+")
+
 # Where a shorter match would only be a part of the same run, the pattern itself asks for the length.
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12,
          hint=r"""[dtnyDTNY]["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}"""),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", KEY_BEGINS + KEY_BODY, hint=KEY_BEGINS, version=2),
 )
 
 LEDGER = "blob string, kind string, version int, spans array<struct<start:int,end:int>>"

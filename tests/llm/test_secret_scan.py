@@ -68,6 +68,26 @@ def test_redaction_replaces_overlaps_once(spark):
     assert [r["text"] for r in found.orderBy("doc_id").collect()] == ["é [SECRET]; end", "[SECRET]", None, "clean"]
 
 
+def test_private_keys_go_whole(spark):
+    lines = ["MIIB" + "q7/+" * 15] * 3 + ["Zm9v"]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join(lines)
+    expected = {
+        f"a\n{begin}\n{body}\n{end}\nb": "a\n[SECRET]\nb",
+        f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n{body}\n{end} b": "[SECRET] b",
+        f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n{body}\nThe end.": "[SECRET]\nThe end.",
+        '{"key": "' + "\\n".join([begin, *lines, end]) + '\\n"}': '{"key": "[SECRET]\\n"}',
+        '{"key": "' + "\\n".join([begin, *lines]) + '"}': '{"key": "[SECRET]"}',
+        f"a {begin}\r\n" + "\r\n".join(lines): "a [SECRET]",
+        f"{begin} starts a key.\n{begin}\n{body}\n{end}": "[SECRET] starts a key.\n[SECRET]",
+        f"{begin}\n" + "\n".join(lines[:1] * 20_000) + f"\n{end}.": "[SECRET].",
+        f"{begin}\n" + "- x\n" * 50_000: "[SECRET]\n" + "- x\n" * 50_000,
+    }
+    table = docs(spark, list(expected)).drop("findings")
+    found = findings_by_row(table, scan_unseen(table)).select("doc_id", redacted("text", "findings").alias("text"))
+    assert [r["text"] for r in found.orderBy("doc_id").collect()] == list(expected.values())
+
+
 def test_no_contents(spark):
     none = docs(spark, ["x"]).drop("findings").where(F.lit(False))
     assert scan_unseen(none).count() == 0
