@@ -4,12 +4,13 @@ A text becomes a vector of hashed letter n-grams, weighted by TF-IDF and scaled
 to length one. Each language has a few centroids, clustered from labelled
 texts, so that different kinds of writing in one language need not share a
 mean. A text gets the language of the centroid with the largest cosine; it is
-rejected if it lies much farther away than labelled texts of its length do.
+rejected if it lies much farther away than that language's labelled texts of its
+length do. Where these are few, pieces of longer ones stand in for them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ FEATURES = 4096
 NGRAMS = (2, 3, 4)
 # Rows whose vectors are held at a time.
 ROWS = 1024
-# Labelled texts of one length and language needed to tell what is too far away; with fewer, nothing is.
+# Texts of one length and language needed to tell what is too far away.
 FLOOR_ROWS = 30
 UNDETERMINED = "und"
 
@@ -34,7 +35,7 @@ class LanguageModel:
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
-    # Smallest accepted cosine by the binary logarithm of the number of n-grams.
+    # Smallest accepted cosine by language and binary logarithm of the number of n-grams.
     floor: np.ndarray
 
 
@@ -90,12 +91,35 @@ def cluster(points: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def _lowest_cosines(texts: list[str], length: np.ndarray, near: np.ndarray, nearest: Callable[[list[str]], tuple]) -> list[float]:
+    """The cosine that nearly all texts of one language reach, by length class; all NaN if there are too few texts.
+
+    ``nearest`` gives length classes and cosines of texts. A class with few texts
+    takes pieces from the middle of longer texts, or else the value of the next shorter class.
+    """
+    low = np.full(64, np.nan)
+    if len(texts) < FLOOR_ROWS:
+        return low.tolist()
+    for k in range(64):
+        own, longer = near[length == k], np.flatnonzero(length > k)
+        if len(own) < FLOOR_ROWS <= len(own) + len(longer):
+            # A text of n letters has about 3 n - 6 n-grams; this many lie in the middle of the class.
+            n = int(2 ** k / 2) + 2
+            cut = [texts[i][max(0, len(texts[i]) - n) // 2:][:n] for i in longer]
+            size, cosine = nearest(cut)
+            own = np.concatenate([own, cosine[size == k]])
+        low[k] = np.quantile(own, 0.01) if len(own) >= FLOOR_ROWS else low[k - 1] if k else 0.0
+    return low.tolist()
+
+
 def train(labelled: DataFrame, clusters: int = 4, sample_rows: int = 4000,
           text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learns from rows with a text and a language; others are ignored.
 
     Document frequencies come from all labelled rows. Centroids are fitted on
-    about ``sample_rows`` rows, the same number for each language.
+    about ``sample_rows`` rows, the same number for each language, but enough to
+    tell what is too far from it. A language with too few texts for that takes the
+    most generous bounds of the others; if all have too few, nothing is too far.
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")
                            ).where("text IS NOT NULL AND lang IS NOT NULL")
@@ -115,25 +139,35 @@ def train(labelled: DataFrame, clusters: int = 4, sample_rows: int = 4000,
 
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((0, FEATURES), np.float32), idf, np.zeros(64))
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_rows / len(sizes) / n))])
+        return LanguageModel([], np.zeros((0, FEATURES), np.float32), idf, np.zeros((0, 64)))
+    each = max(sample_rows / len(sizes), 2 * FLOOR_ROWS)
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, each / n))])
     drawn = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        column = pa.array(group["text"], pa.string())
-        counts = np.concatenate([ngram_counts(column.slice(i, 64)) for i in range(0, len(column), 64)])
-        points = vectors(counts, idf)
+        def measured(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            column = pa.array(texts, pa.string())
+            parts = [ngram_counts(column.slice(i, 64)) for i in range(0, len(column), 64)]
+            return np.concatenate([_length_class(c) for c in parts]), np.concatenate([vectors(c, idf) for c in parts])
+
+        def nearest(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            length, points = measured(texts)
+            return length, (points @ centres.T).max(1)
+
+        texts = group["text"].tolist()
+        length, points = measured(texts)
         centres = cluster(points, clusters)
-        length, near = _length_class(counts), (points @ centres.T).max(1)
-        low = [float(np.quantile(near[length == k], 0.01)) if (length == k).sum() >= FLOOR_ROWS else 0.0 for k in range(64)]
+        low = _lowest_cosines(texts, length, (points @ centres.T).max(1), nearest)
         return pd.DataFrame({"lang": [group["lang"].iloc[0]] * len(centres),
                              "centroid": [c.astype(np.float32).tobytes() for c in centres], "low": [low] * len(centres)})
 
     # Copies are dropped, so that they count once and stay within the sample's size.
     sample = rows.where(drawn).dropDuplicates(["lang", "text"])
     fitted = sample.groupBy("lang").applyInPandas(fit, "lang string, centroid binary, low array<double>").orderBy("lang").collect()
-    low = np.min([r["low"] for r in fitted], axis=0) if fitted else np.zeros(64)
-    # Half the cosine that nearly all labelled texts of that length reach.
+    low = np.array([r["low"] for r in fitted], float).reshape(-1, 64)
+    told = low[~np.isnan(low[:, 0])]
+    low = np.where(np.isnan(low), told.min(0) if len(told) else 0.0, low)
+    # Half the cosine that nearly all texts of that language and length reach.
     return LanguageModel([r["lang"] for r in fitted],
                          np.array([np.frombuffer(r["centroid"], np.float32) for r in fitted]).reshape(-1, FEATURES),
                          idf, low / 2)
@@ -161,7 +195,8 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep:
             known = np.array([any(map(str.isalpha, x.as_py() or "")) for x in column], bool) & (learned > 0)
             best = np.where(known, np.argmax(cosine, 1), learned)
             score = np.where(known, np.clip(cosine.max(1), 0, 1), 0.0).astype(float)
-            far = ~known | (score < model.floor[_length_class(counts)])
+            far = ~known
+            far[known] |= score[known] < model.floor[best[known], _length_class(counts)[known]]
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in keep), pa.array(names[best], pa.string()), pa.array(score), pa.array(far)],
                 [*keep, "lang_pred", "score", "rejected"])

@@ -32,3 +32,17 @@ def test_nothing_to_learn_from(spark):
     for labelled in (docs, docs.limit(0)):
         found = language.predict(docs, language.train(labelled)).collect()
         assert {(r["lang_pred"], r["score"], r["rejected"]) for r in found} == {("und", 0.0, True)}
+
+
+def test_rare_languages_leave_rejection_on(spark, sf_dir):
+    stored = read_table(spark, sf_dir, "documents").select("text", "lang")
+    rare = spark.createDataFrame([("mae hen wlad fy nhadau yn annwyl i mi", "cy")], "text string, lang string")
+    model = language.train(stored.unionByName(rare))
+    # Made-up garbage of several lengths, and written text of the same ones.
+    garbled = ["zqxj vkqz xwvq jjqk " * n for n in (4, 10, 60, 1500)]
+    written = [r["text"] for r in stored.where("lang = 'en' AND length(text) > 400").orderBy("text").limit(100).collect()]
+    pieces = [t[100:100 + n] for t in written for n in (40, 80, 200)] + [" ".join(written)[:60_000]]
+    docs = spark.createDataFrame(list(enumerate(garbled + pieces)), "doc_id int, text string")
+    found = [r["rejected"] for r in language.predict(docs, model).orderBy("doc_id").collect()]
+    assert all(found[:len(garbled)])
+    assert sum(found[len(garbled):]) <= 0.01 * len(pieces)
