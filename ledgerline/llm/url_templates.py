@@ -3,7 +3,8 @@
 Rules decide where they fit. For the other URLs each host gets a tree of path
 templates. Going down from the host, path segments that are rare among their
 parent's pages become a wildcard, so numbered or named pages of one kind share
-a template. Branches of a parent whose labelled pages are alike are merged. A
+a template. Segments that a rule names are kept, so its verdicts say nothing of
+other sections. Branches of a parent whose labelled pages are alike are merged. A
 template is rejected if the smoothed share of blocked pages among its labelled
 ones is high; labels are the rules' verdicts unless the caller brings others.
 
@@ -38,24 +39,32 @@ def host_and_path(url: str) -> tuple[Column, Column]:
 
 
 def longest_rule(rules: tuple[Rule, ...], host: str = "host", path: str = "path") -> Column:
-    """The longest rule that fits, as a struct of ``rule`` and ``verdict``, or NULL."""
-    chosen = F.lit(None).cast("struct<rule:string,verdict:string>")
+    """The longest rule that fits, as a struct of ``rule``, ``verdict`` and ``named`` (segments in its path), or NULL."""
+    chosen = F.lit(None).cast("struct<rule:string,verdict:string,named:int>")
     for verdict, at, start in sorted(rules, key=lambda r: len(r[1] + r[2])):
         fits = F.endswith(F.concat(F.lit("."), F.col(host)), F.lit(f".{at}")) & F.startswith(F.col(path), F.lit(start))
-        chosen = F.when(fits, F.struct(F.lit(at + start).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(chosen)
+        inner = start.removeprefix("/").removesuffix("/")
+        named = len(inner.split("/")) if inner else 0
+        chosen = F.when(fits, F.struct(
+            F.lit(at + start).alias("rule"), F.lit(verdict).alias("verdict"), F.lit(named).alias("named"))).otherwise(chosen)
     return chosen
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """Adds ``template`` and its ``parent`` to rows of ``host``, ``path`` and ``pages`` (their number)."""
+    """Adds ``template`` and its ``parent`` to rows of ``host``, ``path``, ``pages`` (their number) and ``named``.
+
+    The first ``named`` segments of a path never become a wildcard.
+    """
     parts = F.split(F.regexp_replace("path", "^/|/$", ""), "/", LEVELS)
     rows = paths.withColumn("parts", parts).withColumn("template", F.lit("")).withColumn("parent", F.lit(""))
     for level in range(LEVELS):
         segment = F.get("parts", F.lit(level))
-        children = rows.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(F.sum("pages").alias("n"))
+        children = rows.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(
+            F.sum("pages").alias("n"), F.max(F.col("named") > level).alias("ruled"))
         parents = children.groupBy("host", "template").agg(F.sum("n").alias("all"))
         kept = children.join(parents, ["host", "template"]).where(
-            (F.col("n") > 1) & (F.col("n") >= LEAST_SHARE * F.col("all")) & ~F.col("segment").rlike("^[0-9]+([.][a-z]+)?$")
+            F.col("ruled") | (F.col("n") > 1) & (F.col("n") >= LEAST_SHARE * F.col("all"))
+            & ~F.col("segment").rlike("^[0-9]+([.][a-z]+)?$")
         ).select("host", "template", "segment", F.lit(True).alias("kept"))
         rows = rows.withColumn("segment", segment).join(kept, ["host", "template", "segment"], "left").select(
             *paths.columns, "parts",
@@ -101,7 +110,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url_col: str =
     rows = pages.select(*keep, host.alias("host"), path.alias("path"), given.alias("given")).withColumn("fit", longest_rule(rules))
     known = F.coalesce("given", "fit.verdict")
     paths = rows.groupBy("host", "path").agg(
-        F.count("*").alias("pages"), F.count(known).alias("labelled"), F.count_if(known == "block").alias("blocked"))
+        F.count("*").alias("pages"), F.coalesce(F.max("fit.named"), F.lit(0)).alias("named"), F.count(known).alias("labelled"), F.count_if(known == "block").alias("blocked"))
     templates = path_templates(paths)
     judged = templates.select("host", "path", "template").join(template_purity(templates), ["host", "template"])
     return rows.join(judged, ["host", "path"], "left").select(

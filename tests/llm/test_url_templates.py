@@ -39,3 +39,10 @@ def test_templates_learn_from_labels(spark):
     found = {r["page_id"]: r for r in judge_urls(pages, rules=(), label=F.col("label")).collect()}
     assert [found[i]["verdict"] for i in (60, 61, 62)] == ["block", "allow", "allow"]
     assert found[60]["template"] == found[0]["template"] == "/offers/*"
+
+
+def test_rules_say_nothing_of_other_rare_sections(spark):
+    sections = {"en": 970, "de": 15, "es": 15}
+    urls = [(f"http://www.example.com/{s}/{i}",) for s, n in sections.items() for i in range(n)]
+    found = judge_urls(spark.createDataFrame(urls, "url string"), keep=("url",)).groupBy("verdict", F.split("path", "/")[1]).count()
+    assert {tuple(r) for r in found.collect()} == {("allow", "en", 970), ("block", "de", 15), ("allow", "es", 15)}
