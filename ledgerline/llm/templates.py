@@ -8,7 +8,8 @@ equal values of the document ("3 apples ... 3 pears" matches "7 ... 7", not
 "7 ... 9").
 
 A name is a capitalised word inside a sentence. Since a copy may change case,
-windows are also compared with their names kept as words.
+windows are also compared with their names kept as words. Windows are compared
+by their exact tokens too, which finds copies of texts that are mostly numbers.
 
 Documents are scanned once, in place. A bitmap of fixed size, set from the
 benchmark's window hashes, drops windows that no item has; the join then
@@ -37,6 +38,13 @@ UNITS = (
     "week weeks month months year years cent cents dollar dollars euro euros percent degrees mph kmh w kw v hz khz mhz ghz"
 ).split()
 
+# First code points of ranges, in turn inside and outside: punctuation and white space above U+2000, ...
+MARKS = np.array([0x2000, 0x2040, 0x3000, 0x3005, 0x3008, 0x3021, 0x3030, 0x3031, 0x303D, 0x3040, 0x30FB, 0x30FC,
+                  0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66])
+# ... and scripts without spaces between words: Thai to Burmese, Khmer, Japanese and Chinese.
+UNSPACED = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x3005, 0x3008, 0x3040, 0x30FB, 0x30FC, 0x3130, 0x31A0, 0x3200,
+                     0x3400, 0x4DC0, 0x4E00, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000])
+
 BITS = 24
 NUMBER, UNIT, NAME = np.array([1, 2, 3], np.uint64)
 
@@ -50,7 +58,8 @@ def _hashes(words: list[str]) -> np.ndarray:
 def template_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Tokens of a text column: value hashes, template codes, codes that keep names, first token of each row.
 
-    Tokens are runs of letters and runs of digits (with inner points and commas).
+    Tokens are runs of letters and runs of digits (with inner points and commas);
+    in scripts without spaces every character is one.
     """
     raw, rows = utf8(column)
     text = np.concatenate([raw, np.zeros(8, np.uint8)])
@@ -58,15 +67,21 @@ def template_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     upper = (text >= 65) & (text <= 90)
     upper[1:] |= (text[:-1] == 0xC3) & (text[1:] >= 0x80) & (text[1:] <= 0x9E) & (text[1:] != 0x97)
     letter = upper | ((text >= 97) & (text <= 122)) | (text >= 0x80)
-    # Typographic quotes and dashes, U+2000 to U+203F.
-    mark = np.flatnonzero((text[:-2] == 0xE2) & (text[1:-1] == 0x80))
+    # Characters of three and four bytes; of the latter the upper bits tell enough.
+    wide = np.flatnonzero(text[:-8] >= 0xE0)
+    a, b, c = (text[wide + k].astype(np.int64) for k in range(3))
+    point = np.where(a < 0xF0, (a & 15) << 12 | (b & 63) << 6 | c & 63, (a & 7) << 18 | (b & 63) << 12)
+    mark = wide[np.searchsorted(MARKS, point, "right") % 2 == 1]
     for k in range(3):
         letter[mark + k] = False
+    single = np.searchsorted(UNSPACED, point, "right") % 2 == 1
     digit[1:-1] |= ((text[1:-1] == 44) | (text[1:-1] == 46)) & digit[:-2] & digit[2:]
     kind = (digit + 2 * letter)[:len(raw) + 1]
     change = np.ones(len(raw) + 1, bool)
     change[1:] = kind[1:] != kind[:-1]
     change[rows] = True
+    change[wide[single]] = True
+    change[wide[single] + np.where(a[single] < 0xF0, 3, 4)] = True
     edge = np.flatnonzero(change)
     run = kind[edge[:-1]] > 0
     start, end = edge[:-1][run], edge[1:][run]
@@ -93,7 +108,7 @@ def template_windows(rows: DataFrame, lengths: list[int], least_words: int, bitm
 
     ``id``, ``at`` (first token), ``size``, ``window`` (hash), ``slots`` (hashes of
     the placeholders' values in order), ``n_tokens`` of the text. Windows with fewer than
-    ``least_words`` plain words are left out, as are those not in ``bitmap``.
+    ``least_words`` plain words come with their exact tokens only; those not in ``bitmap`` are left out.
     """
     kind = rows.schema["id"].dataType.simpleString()
     names = ["id", "at", "size", "window", "slots", "n_tokens"]
@@ -108,11 +123,11 @@ def template_windows(rows: DataFrame, lengths: list[int], least_words: int, bitm
                 if n <= 0:
                     continue
                 inside = row[:n] == row[size - 1:]
-                for codes in (typed, kept):
+                for codes in (typed, kept, value):
                     words = np.concatenate([[0], np.cumsum(codes > NAME)])
                     keep = inside & (words[size:] - words[:-size] >= least_words)
                     window = window_hashes(codes, size)
-                    if codes is kept:
+                    if codes is not typed:
                         keep &= window != seen
                     seen = window
                     if bitmap is not None:
@@ -147,10 +162,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, le
     """``id_col``, ``item_id``, ``share``, ``exact`` for every document that holds a benchmark item.
 
     ``share`` is the part of the item's tokens that lie in matching windows with
-    consistent values; ``exact`` tells whether all values are the item's own.
-    Items shorter than a window are matched as a whole; items with fewer than
-    ``least_words`` plain words can't be told from chance and match nothing, as
-    do NULL and empty texts. Repeated rows count once.
+    consistent values; ``exact`` tells whether all values in them are the item's own.
+    Items shorter than a window are matched as a whole. Where there are fewer than
+    ``least_words`` plain words, only exact copies match; items with fewer tokens
+    than that can't be told from chance and match nothing, as do NULL and empty
+    texts. Repeated rows count once.
     """
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).cast("string").alias("text"))
     sized = template_windows(items, list(range(least_words, window + 1)), least_words)

@@ -36,6 +36,17 @@ def test_short_items_match_as_a_whole(spark):
     assert [tuple(r)[:2] for r in benchmark_matches(docs, items).collect()] == [(1, 5)]
 
 
+def test_copies_with_few_plain_words(spark):
+    items = {1: "What is 48 + 57 - 12 * 3 + 91 / 7?", 2: "Add 1, 2, 3 and 4.", 3: "小明有三个苹果,又买了五个苹果。他一共有几个苹果?",
+             4: "りんごはいくつありますか。", 5: "Days in a leap year are how many?", 6: "𠀀𠀁𠀂𠀃𠀄𠀅"}
+    docs = {i: f"{FILLER} 17. {t} {FILLER}" for i, t in items.items()}
+    docs |= {13: f"今天我们来看一道题:{items[3]}请回答。", 14: "今天天气很好,我们去公园散步。", 15: "What is 48 + 57 - 12 * 3 + 91 / 8?"}
+    found = benchmark_matches(spark.createDataFrame(list(docs.items()), "doc_id int, text string"),
+                              spark.createDataFrame(list(items.items()), "item_id int, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["share"], r["exact"]) for r in found} == {
+        (i, i, 1.0, True) for i in items} | {(13, 3, 1.0, True)}
+
+
 def test_empty_tables(spark):
     some = spark.createDataFrame([(1, ITEM)], "doc_id int, text string")
     items = some.withColumnRenamed("doc_id", "item_id")
