@@ -29,10 +29,13 @@ from pyspark.sql import DataFrame
 # Elements that are part of the surrounding text, and those without an end tag.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split())
+    "span strike strong sub sup time tt u var wbr "
+    # Formulas.
+    "math maction annotation annotation-xml menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts "
+    "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 EMPTY = set("area base col embed hr input link meta param source track".split())
 # Elements whose content is never text of the page.
-HIDDEN = "script|style|title|noscript|template|textarea|select|button|svg|math|iframe|object|canvas|audio|video"
+HIDDEN = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object|canvas|audio|video"
 LANDMARKS = {"article", "main"}
 BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "fieldset"}
 # Words in class, id or role that name boilerplate, and those that name the main text.
@@ -45,6 +48,8 @@ MAIN_NAMES = set("article body content entry main post story text".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    # Of the hidden elements, only svg may end at its own tag.
+    r"|<svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
     rf"|<({HIDDEN})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?/][^>]*+>", re.S | re.I)

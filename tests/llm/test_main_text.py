@@ -51,6 +51,15 @@ def test_extraction(spark):
     assert main_text.extract(table(["x"]).limit(0), model).count() == 0
 
 
+def test_icons_and_formulas_keep_the_text_around_them():
+    def text(page: str) -> list[str]:
+        return [t for t in main_text.parse(page).text if t]
+
+    assert text('<p>one <svg class="a>b" /> two</p><p>three <svg><text>x</text></svg> four</p>') == ["one two", "three four"]
+    assert text('<p>one <svg title="/>"><text>x</text></svg> two</p>') == ["one two"]
+    assert text("<p>If <math><mi>a</mi><mo>=</mo><mn>2</mn></math> then <math/> stop.</p><p>Next</p>") == ["If a=2 then stop.", "Next"]
+
+
 def test_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, "u", "<p>text</p>")], "page_id int, url string, html string")
     assert main_text.extract(pages, main_text.train(pages)).count() == 2
