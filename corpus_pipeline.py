@@ -19,8 +19,12 @@ from ledgerline.warehouse import shared_root
 
 
 def _key() -> Column:
-    """The document's id; without one, a negative number made from its text."""
-    return F.coalesce("doc_id", -1 - F.shiftrightunsigned(F.xxhash64("text"), 1))
+    """The document's id and its text's hash, so different texts with one id stay apart.
+
+    Without an id, a negative number made from the text stands for it.
+    """
+    text = F.xxhash64("text")
+    return F.struct(F.coalesce("doc_id", -1 - F.shiftrightunsigned(text, 1)).alias("id"), text.alias("text"))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

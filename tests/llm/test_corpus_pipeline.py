@@ -35,6 +35,14 @@ def test_one_of_each_group_stays(spark, small_dir):
     assert kept.count() == 4
 
 
+def test_different_texts_with_one_id_stay(spark, small_dir):
+    item = read_table(spark, small_dir, "benchmark").where("length(text) > 80").first()["text"]
+    table = docs(spark, {1: "a text about rivers and bridges"}).unionByName(docs(spark, {1: item}))
+    assert corpus_pipeline.one_of_near_duplicates(spark, table.unionByName(table), small_dir).count() == 2
+    kept = corpus_pipeline.without_benchmarks(spark, table, small_dir).collect()
+    assert [r["text"] for r in kept] == ["a text about rivers and bridges"]
+
+
 def test_benchmark_items_go(spark, small_dir):
     items = read_table(spark, small_dir, "benchmark").where("length(text) > 80").limit(3).collect()
     table = docs(spark, {i: f"Some words before. {r['text']} Some words after." for i, r in enumerate(items)} | {50: "clean text", 51: None})
