@@ -90,8 +90,14 @@ def scan_unseen(contents: DataFrame, ledger: DataFrame | None = None, rules: tup
         texts = texts.join(pairs.select("blob").distinct(), "blob", "left_semi")
     # Copies collapse here, on the map side first.
     once = texts.groupBy("blob", "text").agg(F.count("*").alias("copies"))
+    if ledger is not None:
+        once = once.join(pairs.groupBy("blob").agg(F.collect_set("kind").alias("unseen")), "blob")
+
+    def matches(rule: Rule) -> Column:
+        return _matches(rule) if ledger is None else F.when(F.array_contains("unseen", rule.kind), _matches(rule))
+
     found = once.select("blob", F.explode(F.array(*[
-        F.struct(F.lit(r.kind).alias("kind"), F.lit(r.least).alias("least"), _matches(r).alias("matches")) for r in rules
+        F.struct(F.lit(r.kind).alias("kind"), F.lit(r.least).alias("least"), matches(r).alias("matches")) for r in rules
     ])).alias("rule")).where("rule.matches IS NOT NULL").select(
         "blob", "rule.kind", "rule.least", F.posexplode("rule.matches").alias("n", "match"))
     so_far = Window.partitionBy("blob", "kind").orderBy("n")

@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from ledgerline.llm import secret_scan
 from ledgerline.llm.secret_scan import RULES, findings_by_row, redacted, scan_unseen
 
 # Kind, pattern, tested group and least length, as the base rules are stated.
@@ -62,6 +63,20 @@ def test_ledger_scans_only_what_is_new(spark):
     assert both.where("size(findings) > 0").count() == 2
 
 
+def test_known_rules_are_not_evaluated_again(spark, monkeypatch):
+    table = docs(spark, ["token=abcdefghijkl 0123456789abcdef"]).drop("findings")
+    ledger = scan_unseen(table).localCheckpoint()
+    plain_matches = secret_scan._matches
+
+    def only_new(rule):
+        found = plain_matches(rule)
+        return found if rule.version == 9 else F.when(F.raise_error(F.lit(rule.kind)).isNull(), found)
+
+    monkeypatch.setattr(secret_scan, "_matches", only_new)
+    changed = (*RULES[:2], replace(RULES[2], version=9), RULES[3])
+    assert [(r["kind"], len(r["spans"])) for r in scan_unseen(table, ledger, changed).collect()] == [("hex", 1)]
+
+
 def test_redaction_replaces_overlaps_once(spark):
     table = docs(spark, ["é secret = 0123456789abcdef; end", "AKIA" + "Z" * 16, None, "clean"]).drop("findings")
     found = findings_by_row(table, scan_unseen(table)).select("doc_id", redacted("text", "findings").alias("text"))
