@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    language, main_text, neighbours, packing, repeats, secret_scan, simhash, templates, url_templates,
+    epsilon_join, language, main_text, manifest, neighbours, packing, repeats, secret_scan, simhash, templates,
+    url_templates,
 )
 from ledgerline.sources.tables import read_table
 
@@ -89,3 +90,24 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and the rule or template that says so."""
     return url_templates.judge_urls(read_table(spark, sf_dir, "pages"))
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merkle leaf, subroot per source, root and proof of every document.
+
+    Half of the documents are also checked with their line feeds deleted, which
+    the proof has to notice.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    fields = lambda text: manifest.digest_of(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    leaves = docs.select("doc_id", "source", fields(F.col("text")).alias("leaf"),
+                         fields(F.coalesce(tampered, "text")).alias("claimed"))
+    proven = manifest.manifest(leaves).withColumn("folded_root", manifest.folded(F.col("claimed"), F.col("steps")))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("steps")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label with a cosine of 0.98 or more."""
+    return epsilon_join.near_duplicates(read_table(spark, sf_dir, "embeddings"), threshold=0.98)
