@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    epsilon_join, language, main_text, manifest, neighbours, packing, repeats, secret_scan, simhash, templates,
-    url_templates,
+    collocations, epsilon_join, language, main_text, manifest, neighbours, packing, repeats, secret_scan, simhash,
+    templates, url_templates,
 )
 from ledgerline.sources.tables import read_table
 
@@ -111,3 +111,8 @@ def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and group of every embedding among those of its label with a cosine of 0.98 or more."""
     return epsilon_join.near_duplicates(read_table(spark, sf_dir, "embeddings"), threshold=0.98)
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose two or three words belong together most."""
+    return collocations.collocations(read_table(spark, sf_dir, "documents"), most_words=3, least=10, top=2000)
