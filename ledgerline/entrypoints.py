@@ -14,9 +14,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import not_true
 from ledgerline.operators import flatten as _flatten
 from ledgerline.sources import landed as _landed
 from ledgerline.sources.windows import extract_windows as _extract_windows
+from ledgerline.sources.windows import windows_to_refetch as _windows_to_refetch
 
 from ledgerline.plans import curated
 from ledgerline.plans import facts as _facts
@@ -24,10 +26,11 @@ from ledgerline.plans import jobs as _jobs
 from ledgerline.plans import labour as _labour
 from ledgerline.plans import quality as _quality
 from ledgerline.plans import sales as _sales
+from ledgerline.plans import tenders as _tenders
 from ledgerline.settings import DEFAULT, Settings
 from ledgerline.sources.tables import Tables
-from ledgerline.specs import POS_ORDERS, TIME_ENTRIES
-from ledgerline.warehouse import Warehouse
+from ledgerline.specs import CASH_ENTRY_FEED, POS_ORDERS, TIME_ENTRIES, FeedSpec
+from ledgerline.warehouse import Warehouse, ensure_checkpoint_dir
 from ledgerline.operators.sinks import clone_schema, ensure_table, insert_select, replace_table
 from ledgerline.operators.versions import latest_version
 
@@ -198,6 +201,12 @@ def extract_windows(spark: SparkSession, tables_dir: str, first: _dt.date | None
     return _extract_windows(Tables(spark, tables_dir).businesses, first, last, s)
 
 
+def windows_to_refetch(spark: SparkSession, tables_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Business-day windows without an accepted request, with their bounds and failed attempts."""
+    t = Tables(spark, tables_dir)
+    return _windows_to_refetch(t.api_responses, t.businesses, s)
+
+
 def _docs(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     return _landed.landed_documents(Tables(spark, tables_dir).api_responses, [feed])
 
@@ -208,8 +217,6 @@ def _append_staging(rows: DataFrame, wh: Warehouse, name: str, business: str) ->
     ``business`` names the column holding the page's business; a name
     starting with ``_`` is internal and left out of the result.
     """
-    from ledgerline.warehouse import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(rows.sparkSession)
     done = rows.withColumn("load_business_id", F.col(business)).checkpoint(eager=True)
     wh.append_staging(name, done)
@@ -384,6 +391,12 @@ def item_sales_daily(spark, tables_dir):
     return _sales.item_sales_daily(sales_lines_rows(spark, tables_dir))
 
 
+def menu_items(spark, tables_dir, warehouse: Warehouse | None = None):
+    """Item dictionary with one readable name per menu item; writes the item table."""
+    wh = _wh(spark, tables_dir, warehouse)
+    return replace_table(_sales.menu_items(sales_lines_rows(spark, tables_dir)), wh.path("facts", "menu_items"))
+
+
 def top_items_by_business(spark, tables_dir):
     """The ten best-selling items of each business by net sales."""
     return _sales.top_items_by_business(sales_lines_rows(spark, tables_dir))
@@ -550,6 +563,26 @@ def ingest_employees(spark, tables_dir, warehouse: Warehouse | None = None) -> D
     return _jobs.ingest_employees(t.api_responses, t.businesses, wh)
 
 
+def declared_feed(spark, tables_dir, warehouse: Warehouse | None = None, feed: FeedSpec = CASH_ENTRY_FEED) -> DataFrame:
+    """Load a feed that is known by its declaration only (default: cash drawer movements); returns its staging rows."""
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    _jobs.load_feed(t.tender_responses, t.businesses, wh, feed)
+    return wh.read_loaded(feed.table).select(*feed.table.names, "extract_date")
+
+
+def unreadable_timestamps(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """Times in landed documents that loading turns into NULL, counted per request and column; adds them to the load log."""
+    wh = _wh(spark, tables_dir, warehouse)
+    feeds = ["orders", "time_entries", "employees"]
+    counts = [_quality.unreadable_times(_landed.landed_documents(Tables(spark, tables_dir).get(name), feeds)).select(
+        F.lit(name).alias("landed_table"), "*") for name in ("api_responses", "tender_responses")]
+    ensure_checkpoint_dir(spark)
+    found = counts[0].unionByName(counts[1]).checkpoint()
+    _jobs.record_unreadable_times(found.drop("landed_table"), wh)
+    return found
+
+
 def backfill_windows(spark, tables_dir, warehouse: Warehouse | None = None,
                      first: _dt.date | None = None, last: _dt.date | None = None,
                      businesses: list[str] | None = None) -> DataFrame:
@@ -575,14 +608,77 @@ def incremental_summary_refresh(spark, tables_dir, warehouse: Warehouse | None =
     return _jobs.incremental_summary_refresh(t.api_responses, t.businesses, t.holidays, wh, s)
 
 
+def restate_business_names(spark, tables_dir, warehouse: Warehouse | None = None, s: Settings = DEFAULT) -> DataFrame:
+    """Restate all history under each business's present name and address, and rebuild what depends on it."""
+    wh = _wh(spark, tables_dir, warehouse)
+    t = Tables(spark, tables_dir)
+    return _jobs.restate_business_names(t.businesses, t.holidays, wh, s)
+
+
+# payments and modifiers ---------------------------------------------------------------
+
+def _tender_orders(spark, tables_dir, wh: Warehouse) -> DataFrame:
+    """Newest orders of the landed pages with payments; rejected requests go to quarantine."""
+    pages = Tables(spark, tables_dir).tender_responses.where("feed = 'orders'")
+    ensure_checkpoint_dir(spark)
+    counted = _landed.counted_page_summaries(pages).checkpoint()
+    _jobs.quarantine(pages, wh, counted)
+    return _tenders.newest_orders(_landed.landed_documents(pages, counted=counted)).checkpoint()
+
+
+def order_payments(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """Payments of landed orders with tip, type and refund; writes the payments table."""
+    wh = _wh(spark, tables_dir, warehouse)
+    return replace_table(_tenders.payments(_tender_orders(spark, tables_dir, wh)), wh.path("tenders", "payments"))
+
+
+def tender_reconciliation(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """What checks came to and what was paid, per business and day.
+
+    Also writes the payments, the totals per payment type and the checks that do not balance.
+    """
+    wh = _wh(spark, tables_dir, warehouse)
+    orders = _tender_orders(spark, tables_dir, wh)
+    checks = _tenders.check_tenders(orders)
+    for name, rows in {"payments": _tenders.payments(orders), "tender_totals": _tenders.tender_totals(orders),
+                       "unbalanced_checks": _tenders.unbalanced_checks(checks)}.items():
+        replace_table(rows, wh.path("tenders", name))
+    return replace_table(_tenders.reconciliation(checks), wh.path("tenders", "reconciliation"))
+
+
+def accounting_journal(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """Balanced journal of sales, tax, tips, refunds and tenders per business and day; writes the journal table."""
+    wh = _wh(spark, tables_dir, warehouse)
+    orders = _tender_orders(spark, tables_dir, wh)
+    return replace_table(_tenders.journal(_tenders.check_tenders(orders), _tenders.tender_totals(orders)), wh.path("tenders", "journal"))
+
+
+def order_modifiers(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """Modifiers of every line item at every nesting depth; writes the modifiers table."""
+    wh = _wh(spark, tables_dir, warehouse)
+    return replace_table(_tenders.modifiers(_tender_orders(spark, tables_dir, wh)), wh.path("tenders", "modifiers"))
+
+
 # current-state merges ----------------------------------------------------------------
 
-def _merge(spark, path, spec, staged, landed_rows, **options) -> DataFrame:
-    """Merge rows into the current-state table at ``path``, which the first merge creates."""
+def _merge(spark, path, spec, staged, landed_rows, deleted_path: str | None = None) -> DataFrame:
+    """Merge rows into the current-state table at ``path``, which the first merge creates.
+
+    With ``deleted_path``, keys whose newest version is deleted leave the table.
+    That version is stored there, so that no older one brings the key back later.
+    """
     schema = spec.schema().add(_jobs.FROM_LANDED, "boolean")
-    ensure_table(spark, path, schema)
-    existing = spark.read.schema(schema).parquet(path)
-    merged = _jobs.merge_current(existing, staged, landed_rows, spec.key, spec.names, **options)
+    paths = [path] + ([deleted_path] if deleted_path else [])
+    for p in paths:
+        ensure_table(spark, p, schema)
+    existing = spark.read.schema(schema).parquet(*paths)
+    merged = _jobs.merge_current(existing, staged, landed_rows, spec.key, spec.names)
+    if deleted_path:
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint()
+        # The marks come first: should the next write fail, a repeated merge ends the same.
+        replace_table(merged.where("deleted"), deleted_path)
+        merged = merged.where(not_true(F.col("deleted")))
     return replace_table(merged, path).drop(_jobs.FROM_LANDED)
 
 
@@ -600,7 +696,7 @@ def current_time_entries(spark, tables_dir, warehouse: Warehouse | None = None)
     t = Tables(spark, tables_dir)
     landed_rows = _flatten.flatten_time_entries(_docs(spark, tables_dir, "time_entries"), t.businesses)
     return _merge(spark, wh.path("current", "time_entries"), TIME_ENTRIES, t.time_entries, landed_rows,
-                  deleted_removes=True)
+                  wh.path("current", "deleted_time_entries"))
 
 
 def current_employees(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 def wall_clock(text: Column) -> Column:
     """ISO text to a zone-less timestamp of its first 19 characters.
 
-    ``2025-11-03T18:30:45.999+0400`` becomes ``2025-11-03 18:30:45``. Text
-    that is not a timestamp gives NULL.
+    ``2025-11-03T18:30:45.999+0400`` becomes ``2025-11-03 18:30:45``. Text that
+    does not begin with a whole date and time in this form gives NULL.
     """
     head = F.substring(text, 1, 19)
-    # try_cast accepts the ISO "T" separator once it is replaced by a space.
-    return F.regexp_replace(head, "T", " ").try_cast("timestamp_ntz")
+    written_out = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    return F.when(written_out, head.try_cast("timestamp_ntz"))
 
 
 def business_date(text: Column) -> Column:

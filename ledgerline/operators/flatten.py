@@ -75,6 +75,11 @@ def reference(v: Column, obj: str) -> Column:
     return scalar_text(field(field(v, obj), "guid"))
 
 
+def elements(v: Column, name: str) -> Column:
+    """The elements of the array at key ``name``; no array gives none."""
+    return F.coalesce(F.try_variant_get(v, f"$['{name}']", "array<variant>"), F.array().cast("array<variant>"))
+
+
 def spec_columns(doc: Column, spec: TableSpec, skip: tuple[str, ...] = ()) -> list[Column]:
     """One expression per listed column of ``spec`` (except stamps and ``skip``)."""
     out = []

@@ -10,6 +10,7 @@ be derived from the ones that they replace.
 * ``append``: add rows to a table.
 * ``replace_partitions``: replace the partitions that a load covers, so a rerun
   changes nothing.
+* ``replace_view``: (re)define a named view, which stores no rows.
 * ``clone_schema`` and ``insert_select``: create an empty table with a query's
   schema, then fill it by position.
 """
@@ -82,6 +83,14 @@ def replace_partitions(df: DataFrame, path: str, column: str, covered: Sequence
         _empty(df.drop(column), f"{path}/{column}={value}")
 
 
+def replace_view(df: DataFrame, name: str) -> None:
+    """Define the session's view ``name``, in place of an earlier one; it is read by name in SQL.
+
+    The view reads the files that its tables have now; define it again after a load.
+    """
+    df.createOrReplaceTempView(name)
+
+
 def clone_schema(df: DataFrame, path: str) -> None:
     """Create an empty table with the schema of ``df``."""
     df.limit(0).write.mode("overwrite").parquet(path)
@@ -96,6 +105,11 @@ def insert_select(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def ensure_table(spark: SparkSession, path: str, schema, partition_by: Sequence[str] = ()) -> None:
     """Create an empty table at ``path`` unless one exists."""
     w = spark.createDataFrame([], schema).write.mode("ignore")

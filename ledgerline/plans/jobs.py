@@ -1,8 +1,8 @@
 """Load and refresh jobs.
 
-* ``ingest_orders`` / ``ingest_time_entries``: landed pages → staging, one
-  read of the pages, replacing the (extract_date, business) partitions that
-  the accepted pages cover, so a rerun changes nothing.
+* ``ingest_orders`` / ``load_feed``: landed pages → staging, one read of the
+  pages, replacing the (extract_date, business) windows that the accepted pages
+  cover, so a rerun changes nothing. ``load_feed`` needs a declaration only.
 * ``ingest_employees``: employee and employee-to-job tables, replaced per
   business loaded.
 * ``backfill_windows``: reload chosen businesses and days.
@@ -20,7 +20,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -30,9 +31,10 @@ from ledgerline.operators import flatten
 from ledgerline.operators.sinks import ensure_table, replace_table
 from ledgerline.operators.versions import latest_version
 from ledgerline.plans import curated
+from ledgerline.plans.quality import unreadable_times
 from ledgerline.settings import DEFAULT, Settings
 from ledgerline.sources import landed
-from ledgerline.specs import STAGING_TABLES
+from ledgerline.specs import STAGING_TABLES, TIME_ENTRY_FEED, FeedSpec
 from ledgerline.warehouse import Warehouse, ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -59,9 +61,26 @@ def _write_counted(rows: DataFrame, write) -> int:
     return int(obs.get.get("rows", 0))
 
 
-def _verdicts(api: DataFrame) -> DataFrame:
-    """Counted pages with their request's verdict, computed once per load (small)."""
-    return landed.counted_page_summaries(api).checkpoint(eager=True)
+@contextmanager
+def _load(pages: DataFrame, wh: Warehouse, paginated: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+    """Pages parsed once, the verdict on each, and the documents to load.
+
+    The parsed pages stay persisted while they are loaded. Rejected requests go to
+    quarantine and unreadable times to the load log.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    parsed = landed.parsed_pages(pages).persist()
+    try:
+        counted = landed.counted_page_summaries(parsed, paginated).checkpoint(eager=True)
+        quarantine(parsed, wh, counted)
+        yield parsed, counted, landed.landed_documents(parsed, counted=counted)
+    finally:
+        parsed.unpersist()
+
+
+def record_unreadable_times(counts: DataFrame, wh: Warehouse) -> None:
+    """Append counts of unreadable times to the load log."""
+    counts.withColumn("logged_at", F.localtimestamp()).write.mode("append").parquet(wh.path("log", "unreadable_times"))
 
 
 def quarantine(api: DataFrame, wh: Warehouse, counted: DataFrame | None = None) -> str:
@@ -96,65 +115,59 @@ def ingest_orders(api: DataFrame, businesses: DataFrame, wh: Warehouse,
                   only: Sequence[str] | None = None) -> DataFrame:
     """Accepted order pages → the three order staging tables.
 
-    The documents are parsed once and persisted for the three writes; every
-    accepted (day, business) window is replaced, also in a table for which the
-    new load has no rows.
+    The pages are parsed once and persisted for the three writes; every accepted
+    (day, business) window is replaced, also in a table for which the new load has
+    no rows.
     """
-    ensure_checkpoint_dir(api.sparkSession)
-    pages = _select_pages(api, "orders", first, last, only)
-    counted = _verdicts(pages)
-    quarantine(pages, wh, counted)
-    _record_page_counts(pages, wh, counted)
-    windows = landed.accepted_windows(pages, counted)
-    docs = landed.landed_documents(pages, counted=counted).persist()
-    try:
+    with _load(_select_pages(api, "orders", first, last, only), wh, ("orders",)) as (pages, counted, docs):
+        _record_page_counts(pages, wh, counted)
+        record_unreadable_times(unreadable_times(docs), wh)
+        windows = landed.accepted_windows(pages, counted)
         written = []
         for name, rows in order_rows(docs, businesses).items():
             n = _write_counted(rows, lambda df, name=name: wh.replace_staging_partitions(name, df, windows))
             log.info("ingest_orders wrote %d rows to %s", n, name)
             written.append((name, n))
-    finally:
-        docs.unpersist()
     return api.sparkSession.createDataFrame(written, "table_name string, rows_written bigint")
 
 
+def load_feed(api: DataFrame, businesses: DataFrame, wh: Warehouse, feed: FeedSpec,
+              first: dt.date | None = None, last: dt.date | None = None,
+              only: Sequence[str] | None = None) -> DataFrame:
+    """Accepted pages of a declared feed → the staging table that it names.
+
+    Every accepted (day, business) window replaces its earlier load.
+    """
+    pages = _select_pages(api, feed.name, first, last, only)
+    with _load(pages, wh, (feed.name,) if feed.paginated else ()) as (parsed, counted, docs):
+        record_unreadable_times(unreadable_times(docs, [feed]), wh)
+        docs = docs.withColumn("load_business_id", F.col("business_id"))
+        rows = flatten.flatten_top_level(docs, feed.table, businesses, ("extract_date", "load_business_id"))
+        windows = landed.accepted_windows(parsed, counted)
+        n = _write_counted(rows, lambda df: wh.replace_staging_partitions(feed.table, df, windows))
+    log.info("load of feed %s wrote %d rows to %s", feed.name, n, feed.table.name)
+    return api.sparkSession.createDataFrame([(feed.table.name, n)], "table_name string, rows_written bigint")
+
+
 def ingest_time_entries(api: DataFrame, businesses: DataFrame, wh: Warehouse,
                         first: dt.date | None = None, last: dt.date | None = None,
                         only: Sequence[str] | None = None) -> DataFrame:
     """Accepted time-entry pages → staging ``time_entries``."""
-    ensure_checkpoint_dir(api.sparkSession)
-    pages = _select_pages(api, "time_entries", first, last, only)
-    counted = _verdicts(pages)
-    quarantine(pages, wh, counted)
-    docs = landed.landed_documents(pages, counted=counted)
-    rows = flatten.flatten_time_entries(docs, businesses).withColumn(
-        "load_business_id", F.col("restaurant_external_id")
-    )
-    windows = landed.accepted_windows(pages, counted)
-    n = _write_counted(rows, lambda df: wh.replace_staging_partitions("time_entries", df, windows))
-    log.info("ingest_time_entries wrote %d rows", n)
-    return api.sparkSession.createDataFrame([("time_entries", n)], "table_name string, rows_written bigint")
+    return load_feed(api, businesses, wh, TIME_ENTRY_FEED, first, last, only)
 
 
 def ingest_employees(api: DataFrame, businesses: DataFrame, wh: Warehouse) -> DataFrame:
     """Employee feed → ``employee`` and ``employee_job_ref``, replaced per business."""
-    ensure_checkpoint_dir(api.sparkSession)
-    pages = api.where(F.col("feed") == "employees")
-    counted = _verdicts(pages)
-    quarantine(pages, wh, counted)
-    loaded = landed.accepted_windows(pages, counted).select("load_business_id").distinct()
-    docs = landed.landed_documents(pages, counted=counted).persist()
-    try:
+    with _load(api.where(F.col("feed") == "employees"), wh, ()) as (pages, counted, docs):
+        record_unreadable_times(unreadable_times(docs), wh)
+        loaded = landed.accepted_windows(pages, counted).select("load_business_id").distinct()
         emp = flatten.flatten_employees(docs, businesses, extra=("extract_date",)).withColumn(
             "load_business_id", F.col("restaurant_external_id")
         )
-        bridge = _bridge_with_business(docs)
         out = []
-        for name, rows in (("employee", emp), ("employee_job_ref", bridge)):
+        for name, rows in (("employee", emp), ("employee_job_ref", _bridge_with_business(docs))):
             n = _write_counted(rows, lambda df, name=name: wh.replace_businesses(name, df, loaded))
             out.append((name, n))
-    finally:
-        docs.unpersist()
     return api.sparkSession.createDataFrame(out, "table_name string, rows_written bigint")
 
 
@@ -221,10 +234,19 @@ def daily_refresh(api: DataFrame, businesses: DataFrame, holidays: DataFrame, wh
     spark = api.sparkSession
     ingest_orders(api, businesses, wh, run_date, run_date)
     ingest_time_entries(api, businesses, wh, run_date, run_date)
+    report = [(name, "written", _rows(wh.read_staging(name))) for name in STAGING_TABLES]
+    return spark.createDataFrame(report + rebuild(holidays, wh, s), "table_name string, status string, row_count bigint")
+
+
+def rebuild(holidays: DataFrame, wh: Warehouse, s: Settings = DEFAULT) -> list[tuple[str, str, int | None]]:
+    """Rebuild the curated tables and brand marts from staging.
+
+    Returns (table, status, rows). The labour tables and marts are ``skipped``, and
+    keep their rows, if a time entry id is not unique.
+    """
+    spark = wh.spark
     report: list[tuple[str, str, int | None]] = []
     staging = {name: wh.read_staging(name) for name in STAGING_TABLES}
-    for name, df in staging.items():
-        report.append((name, "written", _rows(df)))
 
     def publish(name: str, df: DataFrame, layer: str = "curated") -> None:
         n = _write_counted(df, lambda d: replace_table(d, wh.path(layer, name)))
@@ -259,7 +281,31 @@ def daily_refresh(api: DataFrame, businesses: DataFrame, holidays: DataFrame, wh
             skip(name, "mart")
             continue
         publish(name, curated.brand_mart(spark.read.parquet(wh.path("curated", name)), s), "mart")
-    return spark.createDataFrame(report, "table_name string, status string, row_count bigint")
+    return report
+
+
+def restate_business_names(businesses: DataFrame, holidays: DataFrame, wh: Warehouse, s: Settings = DEFAULT) -> DataFrame:
+    """Stamp all orders and time entries with their business's present name and address, then rebuild.
+
+    Rows of unknown businesses stay as they are. Returns the staging tables with
+    the number of ``restated`` rows, then the rebuilt tables; a second run restates none.
+    """
+    known = businesses.select(F.col("external_id").alias("_id"), F.col("name").alias("_name"), F.col("address").alias("_address"))
+    stamps = {"restaurant_name": F.col("_name"), "restaurant_address": F.col("_address")}
+
+    def restated(rows: DataFrame) -> DataFrame:
+        joined = rows.join(known, rows["restaurant_external_id"] == known["_id"], "left")
+        stale = F.col("_id").isNotNull() & ~(F.col("restaurant_name").eqNullSafe(F.col("_name"))
+                                             & F.col("restaurant_address").eqNullSafe(F.col("_address")))
+        return joined.select(*[F.when(F.col("_id").isNotNull(), stamps[c]).otherwise(F.col(c)).alias(c) if c in stamps else c
+                               for c in rows.columns], stale.alias("changed"))
+
+    report = []
+    for name in ("pos_orders", "time_entries"):
+        changed = wh.rewrite_staging(name, restated)
+        report.append((name, "written", _rows(wh.read_staging(name)), changed))
+    report += [(*row, None) for row in rebuild(holidays, wh, s)]
+    return wh.spark.createDataFrame(report, "table_name string, status string, row_count bigint, restated bigint")
 
 
 def incremental_summary_refresh(api: DataFrame, businesses: DataFrame, holidays: DataFrame,
@@ -320,20 +366,16 @@ FROM_LANDED = "from_landed"
 
 
 def merge_current(existing: DataFrame | None, staged: DataFrame | None, landed_rows: DataFrame,
-                  key: str, columns: Sequence[str], deleted_removes: bool = False) -> DataFrame:
+                  key: str, columns: Sequence[str]) -> DataFrame:
     """Current state per key: the greatest ``modifiedDate``; a tie goes to landed rows.
 
     The result has ``columns`` and ``from_landed``, as has ``existing``, the
     current table before the merge. A row keeps its origin, so several merges
-    give the same table as one. Remaining ties go to the greatest row. With
-    ``deleted_removes`` a key whose winning version is deleted is dropped.
+    give the same table as one. Remaining ties go to the greatest row.
     """
     cand = landed_rows.select(*columns, F.lit(True).alias(FROM_LANDED))
     if staged is not None:
         cand = cand.unionByName(staged.select(*columns, F.lit(False).alias(FROM_LANDED)))
     if existing is not None:
         cand = cand.unionByName(existing.select(*columns, FROM_LANDED))
-    best = latest_version(cand, key, order_by=("modifiedDate", FROM_LANDED), columns=[*columns, FROM_LANDED])
-    if deleted_removes:
-        best = best.where(~F.coalesce(F.col("deleted"), F.lit(False)))
-    return best
+    return latest_version(cand, key, order_by=("modifiedDate", FROM_LANDED), columns=[*columns, FROM_LANDED])

@@ -6,13 +6,17 @@ return DataFrames instead of collecting sets on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import local_time
+from ledgerline.functions.time import wall_clock
+from ledgerline.operators.flatten import elements, field, is_scalar, scalar_text
 from ledgerline.plans.facts import current, valid_current_orders
 from ledgerline.settings import DEFAULT, Settings
-from ledgerline.specs import STAGING_TABLES
+from ledgerline.specs import EMPLOYEE_FEED, FEED_TABLES, STAGING_TABLES, TIME_ENTRY_FEED, FeedSpec
 from ledgerline.operators.versions import duplicate_profile
 
 
@@ -122,3 +126,38 @@ def business_history(pos_orders: DataFrame, time_entries: DataFrame, businesses:
         F.col("restaurant_address").alias("business_address"),
         "first_seen", "last_seen", "rows", is_current.alias("is_current"),
     )
+
+
+def unreadable_times(docs: DataFrame, flat: Sequence[FeedSpec] = (TIME_ENTRY_FEED, EMPLOYEE_FEED)) -> DataFrame:
+    """Times that loading turns into NULL, per request, table and time column.
+
+    ``docs`` are landed documents of the order feed and of the feeds in ``flat``.
+    ``filled`` counts the column's values (JSON null, objects and arrays are none),
+    ``unreadable`` those that are no time. All columns of all nested tables are
+    counted in one pass over the documents.
+    """
+    orders = [STAGING_TABLES[t] for t in FEED_TABLES["orders"]]
+    columns = {spec.name: spec.timestamp_columns() for spec in (*orders, *[f.table for f in flat])}
+    names = sorted({c for of_table in columns.values() for c in of_table})
+    item = lambda table, v: F.struct(F.lit(table).alias("table_name"), v.alias("item"))
+    alone = lambda table: F.array(item(table, F.col("doc")))
+    checks = elements(F.col("doc"), "checks")
+    nested = F.concat(
+        alone("pos_orders"), F.transform(checks, lambda c: item("order_checks", c)),
+        F.flatten(F.transform(checks, lambda c: F.transform(
+            elements(c, "selections"), lambda s: item("order_check_selections", s)))))
+    items = F.when(F.col("feed") == "orders", nested)
+    for feed in flat:
+        items = items.when(F.col("feed") == feed.name, alone(feed.table.name))
+    counts = []
+    for name in names:
+        v = field(F.col("item"), name)
+        filled = is_scalar(v) & (F.schema_of_variant(v) != "VOID")
+        counts += [F.count_if(filled).alias(f"{name}_filled"),
+                   F.count_if(filled & wall_clock(scalar_text(v)).isNull()).alias(f"{name}_unreadable")]
+    per_table = docs.select("request_id", F.inline(items)).groupBy("request_id", "table_name").agg(*counts)
+    listed = F.create_map(*[x for t, own in columns.items() for x in (F.lit(t), F.array(*map(F.lit, own)))])
+    rows = per_table.select("request_id", "table_name", F.inline(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.col(f"{c}_filled").alias("filled"), F.col(f"{c}_unreadable").alias("unreadable"))
+        for c in names])))
+    return rows.where((F.col("unreadable") > 0) & F.array_contains(listed[F.col("table_name")], F.col("column_name")))

@@ -343,3 +343,23 @@ def labor_vs_sales_daily(facts: DataFrame, labour: DataFrame) -> DataFrame:
         F.when(F.col("net_sales") != 0,
                F.col("labor_wages").cast("double") / F.col("net_sales").cast("double") * 100),
     )
+
+
+def menu_items(lines: DataFrame) -> DataFrame:
+    """One readable name per menu item, with how often, where and when it was sold.
+
+    Names vote in two steps: first without regard to case, then by spelling. So
+    lines in capitals, with spaces around the name or with a free text do not
+    change it. Ties go to the smallest name; an item without any name has NULL.
+    """
+    name = F.regexp_replace("item_name", r"(?U)^\s+|\s+$", "")
+    sold = lines.where(F.col("item_id").isNotNull())
+    spelled = sold.select("item_id", name.alias("name")).where("name != ''").groupBy("item_id", "name").agg(F.count("*").alias("lines"))
+    alike = spelled.groupBy("item_id", F.lower("name").alias("plain")).agg(
+        F.sum("lines").alias("lines"), F.min(F.struct((-F.col("lines")).alias("votes"), "name")).alias("best"))
+    names = alike.groupBy("item_id").agg(F.min(F.struct((-F.col("lines")).alias("votes"), "plain", "best.name")).alias("won"))
+    facts = sold.groupBy("item_id").agg(
+        F.countDistinct("item_name").alias("spellings"), F.countDistinct("business_id").alias("businesses"),
+        F.count("*").alias("lines"), F.min("business_date").alias("first_sold"), F.max("business_date").alias("last_sold"))
+    return facts.join(names, "item_id", "left").select(
+        "item_id", F.col("won.name").alias("item_name"), "spellings", "businesses", "lines", "first_sold", "last_sold")

@@ -18,6 +18,8 @@ business's large request spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,19 +32,30 @@ REQUEST_COLUMNS = ["request_id", "business_id", "feed", "extract_date"]
 
 
 def page_array(payload: Column) -> Column:
-    """The body as an array of variants, NULL if it is not a JSON array.
+    """The body as an array of variants, NULL unless it is one JSON array and nothing else.
 
     A variant holds 128 MiB at most. A longer page is split into its documents
     first, and each is parsed by itself; a single document above that size fails
     the job instead of being lost.
     """
-    whole = F.try_variant_get(F.try_parse_json(payload), "$", "array<variant>")
-    documents = F.transform(F.from_json(payload, "array<string>"), lambda d: F.parse_json(F.coalesce(d, F.lit("null"))))
+    # The page is parsed in a list that ends with the page's hash, so that nothing can follow its array unnoticed.
+    end = F.xxhash64(payload).cast("string")
+    closed = F.concat(F.lit("["), payload, F.lit(',"'), end, F.lit('"]'))
+    get = F.try_variant_get
+    # One element, so that the text is parsed once for all that is asked of it.
+    whole = F.transform(F.array(F.try_parse_json(closed)), lambda v: F.when(
+        (get(v, "$[1]", "string") == end) & get(v, "$[2]", "variant").isNull(), get(v, "$[0]", "array<variant>")))[0]
+    parts = F.transform(F.array(F.from_json(closed, "array<string>")), lambda a: F.when(
+        (F.size(a) == 2) & (a[1] == end) & a[0].startswith("["), F.from_json(a[0], "array<string>")))[0]
+    documents = F.transform(parts, lambda d: F.parse_json(F.coalesce(d, F.lit("null"))))
     return F.coalesce(whole, F.when(F.octet_length(payload) > VARIANT_BYTES, documents))
 
 
 def _accept_repeated_keys(pages: DataFrame) -> None:
-    """Let the session parse objects that repeat a key (the last value counts), as JSON allows."""
+    """Let the session parse objects that repeat a key (the last value counts), as JSON allows.
+
+    Pages are parsed when a result is read, so the setting stays on in the caller's session.
+    """
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
@@ -51,10 +64,20 @@ def unique_pages(api: DataFrame) -> DataFrame:
     return api.dropDuplicates(PAGE_KEYS)
 
 
+def parsed_pages(api: DataFrame) -> DataFrame:
+    """Every stored page once, with the array ``docs`` in place of its payload.
+
+    A load that asks several things of its pages persists these and passes them
+    on as ``api``; every function here takes them instead of stored pages.
+    """
+    _accept_repeated_keys(api)
+    return unique_pages(api).withColumn("docs", page_array(F.col("payload"))).drop("payload")
+
+
 def page_summaries(pages: DataFrame) -> DataFrame:
     """Small per-page facts: status, whether the body is an array, its length."""
     _accept_repeated_keys(pages)
-    docs = page_array(F.col("payload"))
+    docs = F.col("docs") if "docs" in pages.columns else page_array(F.col("payload"))
     return pages.select(
         *REQUEST_COLUMNS, "page", "http_status", "fetched_at",
         docs.isNotNull().alias("is_array"),
@@ -62,14 +85,14 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     )
 
 
-def counted_page_summaries(api: DataFrame) -> DataFrame:
+def counted_page_summaries(api: DataFrame, paginated: Sequence[str] = PAGINATED_FEEDS) -> DataFrame:
     """Per-page facts of counted pages, with the request's verdict.
 
     The body is parsed where the page is stored and only the small summary
     rows move: they are clustered once by ``request_id``, which serves the
     copy removal and both per-request windows. Adds ``first_empty`` (first
     empty array of a paginated request), ``reason`` (``status``, ``body`` or
-    NULL) and ``accepted``.
+    NULL) and ``accepted``. ``paginated`` names the feeds that come in several pages.
     """
     from pyspark.sql import Window
 
@@ -77,9 +100,8 @@ def counted_page_summaries(api: DataFrame) -> DataFrame:
     per_request = Window.partitionBy("request_id")
     empty = F.col("is_array") & (F.col("n_docs") == 0)
     with_first = info.withColumn("first_empty", F.min(F.when(empty, F.col("page"))).over(per_request))
-    paginated = F.col("feed").isin(*PAGINATED_FEEDS)
     counted = with_first.where(
-        F.when(paginated, F.col("first_empty").isNull() | (F.col("page") <= F.col("first_empty")))
+        F.when(F.col("feed").isin(*paginated), F.col("first_empty").isNull() | (F.col("page") <= F.col("first_empty")))
         .otherwise(F.col("page") == 1)
     )
     bad_status = F.max((F.col("http_status") != 200).cast("int")).over(per_request)
@@ -111,8 +133,9 @@ def accepted_pages(api: DataFrame, feeds: list[str] | None = None,
     if feeds is not None:
         counted = counted.where(F.col("feed").isin(*feeds))
     ok = counted.where("accepted").select(*PAGE_KEYS)
-    kept = unique_pages(api).join(ok, PAGE_KEYS, "left_semi")
-    return kept.select(*REQUEST_COLUMNS, "page", "fetched_at", page_array(F.col("payload")).alias("docs"))
+    pages = api if "docs" in api.columns else parsed_pages(api)
+    kept = pages.join(ok, PAGE_KEYS, "left_semi")
+    return kept.select(*REQUEST_COLUMNS, "page", "fetched_at", "docs")
 
 
 def landed_documents(api: DataFrame, feeds: list[str] | None = None,

@@ -165,5 +165,37 @@ FEED_TABLES: dict[str, tuple[str, ...]] = {
 # employee feed has no window.
 WINDOWED_FEEDS = ("time_entries", "orders")
 
-# The one paginated feed: its pages end with an empty JSON array.
+# Feeds of the point-of-sale system that come in several pages; the last one is an empty JSON array.
 PAGINATED_FEEDS = ("orders",)
+
+
+@dataclass(frozen=True)
+class FeedSpec:
+    """Declaration of a landed feed whose documents are the rows of one staging table.
+
+    This is all that ``plans.jobs.load_feed`` needs to know of a feed. ``name`` is
+    its name in the landed pages; ``paginated`` feeds come in several pages, up to
+    an empty one, others in page 1.
+    """
+
+    name: str
+    table: TableSpec
+    paginated: bool = False
+
+
+TIME_ENTRY_FEED = FeedSpec("time_entries", TIME_ENTRIES)
+EMPLOYEE_FEED = FeedSpec("employees", EMPLOYEE)
+
+# Cash drawer movements.
+CASH_ENTRY_FEED = FeedSpec(
+    "cash_entries",
+    TableSpec(
+        name="cash_entries",
+        key="cash_entry_id",
+        columns=_cols("cash_entry_id, type, amount:money, reason, date:ts, approved:bool, "
+                      "employee_id, approver_id, cash_drawer_id" + STAMP),
+        references={"employee_id": "employee1", "approver_id": "employee2", "cash_drawer_id": "cashDrawer"},
+        stamped=True,
+    ),
+    paginated=True,
+)

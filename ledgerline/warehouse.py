@@ -1,7 +1,7 @@
 """Where tables live.
 
 A ``Warehouse`` is one root folder with a sub-folder per layer: ``staging``
-(loaded feed partitions), ``curated``, ``mart``, ``quarantine``, ``current``
+(loaded feed partitions), ``base`` (rewritten staging base), ``curated``, ``mart``, ``quarantine``, ``current``
 (merged state tables), ``facts`` and ``rewritten`` (compacted or de-duplicated
 staging). The root should be a shared, durable folder; by default it is
 derived from the session's ``spark.checkpoint.dir``.
@@ -22,11 +22,12 @@ business's day over several files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.sinks import append, ensure_table, replace_partitions, replace_table, table_folder
+from ledgerline.operators.sinks import append, ensure_table, replace_partitions, replace_table, table_exists, table_folder
 from ledgerline.sources.tables import read_table
 from ledgerline.specs import STAGING_TABLES, TableSpec
 
@@ -72,13 +73,14 @@ class Warehouse:
         return table_folder(f"{self.root}/{layer}", name)
 
     # staging -----------------------------------------------------------------
-    def staging_path(self, name: str) -> str:
-        return self.path("staging", name)
+    # A table is given by name, or by its spec if it is not one of the standard ones.
+    def staging_path(self, table: str | TableSpec) -> str:
+        return self.path("staging", table.name if isinstance(table, TableSpec) else table)
 
-    def _loaded_schema(self, spec: TableSpec):
+    def _loaded_schema(self, table: str | TableSpec):
         from pyspark.sql import types as T
 
-        s = spec.schema()
+        s = (table if isinstance(table, TableSpec) else STAGING_TABLES[table]).schema()
         return T.StructType(
             list(s.fields)
             + [T.StructField("extract_date", T.DateType()), T.StructField("load_business_id", T.StringType())]
@@ -90,27 +92,53 @@ class Warehouse:
         loaded = self.read_loaded(name)
         if self.staging_base is None:
             return loaded
-        base = read_table(self.spark, self.staging_base, name).select(
-            *[F.col(c).cast(t).alias(c) for c, t in spec.columns],
-            F.lit(None).cast("date").alias("extract_date"),
+        base = self._read_base(name).select(
+            *spec.names, F.lit(None).cast("date").alias("extract_date"),
             F.lit(None).cast("string").alias("load_business_id"),
         )
         return base.unionByName(loaded)
 
-    def read_loaded(self, name: str) -> DataFrame:
+    def _read_base(self, name: str) -> DataFrame:
+        """Rows stored before any dated load: as rewritten in this warehouse, or else as they came."""
         spec = STAGING_TABLES[name]
-        schema = self._loaded_schema(spec)
-        path = self.staging_path(name)
+        if table_exists(self.spark, self.path("base", name)):
+            return self.spark.read.schema(spec.schema()).parquet(self.path("base", name))
+        return read_table(self.spark, self.staging_base, name).select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
+
+    def rewrite_staging(self, name: str, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Apply ``change`` to all rows of a staging table; returns how many rows it changed.
+
+        ``change`` keeps every row and adds a column ``changed``. Only days with
+        changed rows are written again. The read-only base is never touched: a
+        changed copy takes its place in this warehouse.
+        """
+        columns = self._loaded_schema(name).names
+        loaded = change(self.read_loaded(name))
+        stale = {r.extract_date: r["count"] for r in loaded.where("changed").groupBy("extract_date").count().collect()}
+        if stale:
+            replace_partitions(loaded.where(F.col("extract_date").isin(list(stale))).select(*columns),
+                               self.staging_path(name), "extract_date")
+        if self.staging_base is None:
+            return sum(stale.values())
+        base = change(self._read_base(name))
+        in_base = base.where("changed").count()
+        if in_base:
+            replace_table(base.drop("changed"), self.path("base", name))
+        return in_base + sum(stale.values())
+
+    def read_loaded(self, table: str | TableSpec) -> DataFrame:
+        schema = self._loaded_schema(table)
+        path = self.staging_path(table)
         ensure_table(self.spark, path, schema, LOAD_PARTITIONS)
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def append_staging(self, name: str, rows: DataFrame) -> None:
         """Append loaded rows (with ``extract_date`` and ``load_business_id``)."""
-        schema = self._loaded_schema(STAGING_TABLES[name])
+        schema = self._loaded_schema(name)
         ensure_table(self.spark, self.staging_path(name), schema, LOAD_PARTITIONS)
         append(rows.select(*schema.names), self.staging_path(name), LOAD_PARTITIONS)
 
-    def replace_staging_partitions(self, name: str, rows: DataFrame,
+    def replace_staging_partitions(self, table: str | TableSpec, rows: DataFrame,
                                    windows: DataFrame | None = None) -> None:
         """Replace the loaded (extract_date, business) windows with ``rows``.
 
@@ -119,14 +147,13 @@ class Warehouse:
         a few values, are collected so that only their partitions are read;
         they are rebuilt from the kept rows plus the new ones.
         """
-        spec = STAGING_TABLES[name]
-        schema = self._loaded_schema(spec)
-        path = self.staging_path(name)
+        schema = self._loaded_schema(table)
+        path = self.staging_path(table)
         ensure_table(self.spark, path, schema, LOAD_PARTITIONS)
         new = rows.select(*schema.names)
         keys = (windows if windows is not None else new).select(*WINDOW_KEYS).distinct()
         days = [r.extract_date for r in keys.select("extract_date").distinct().collect()]
-        kept = self.read_loaded(name).where(F.col("extract_date").isin(days)).join(keys, list(WINDOW_KEYS), "left_anti")
+        kept = self.read_loaded(table).where(F.col("extract_date").isin(days)).join(keys, list(WINDOW_KEYS), "left_anti")
         replace_partitions(kept.unionByName(new), path, "extract_date", covered=days)
 
     def replace_businesses(self, name: str, rows: DataFrame, businesses: DataFrame) -> None:
