@@ -726,10 +726,10 @@ def current_employees(spark, tables_dir, warehouse: Warehouse | None = None) ->
 
 # streaming -----------------------------------------------------------------------------
 
-def _page_stream(spark, tables_dir, max_files_per_trigger=None):
+def _page_stream(spark, tables_dir, max_files_per_trigger=None, table="api_responses"):
     from ledgerline.streaming.landing import page_stream
 
-    return page_stream(spark, tables_dir, "api_responses.parquet", max_files_per_trigger)
+    return page_stream(spark, tables_dir, f"{table}.parquet", max_files_per_trigger)
 
 
 def incremental_ingest(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
@@ -757,6 +757,14 @@ def streaming_ticket_counts_hourly(spark, tables_dir, warehouse: Warehouse | Non
     return stream_jobs.ticket_counts_hourly(spark, _page_stream(spark, tables_dir), wh)
 
 
+def late_payment_changes(spark, tables_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """Orders whose payments or refunds changed after they were first fetched, from the page stream."""
+    from ledgerline.streaming import late_payments
+
+    wh = _wh(spark, tables_dir, warehouse)
+    return late_payments.late_payment_changes(spark, _page_stream(spark, tables_dir, table="tender_responses"), wh)
+
+
 # approximate reports, baskets, forecasts ------------------------------------------------
 
 def approx_distinct_items_daily(spark, tables_dir):

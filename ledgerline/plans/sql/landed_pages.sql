@@ -6,8 +6,8 @@ WITH pages AS (
 ),
 info AS (
   SELECT request_id, business_id, feed, extract_date, page, http_status, fetched_at, payload,
-         json_valid(payload) AND json_type(payload) = 'ARRAY' AS is_array,
-         CASE WHEN json_valid(payload) AND json_type(payload) = 'ARRAY' THEN CAST(json_array_length(payload) AS BIGINT) END AS n_docs
+         CASE WHEN json_valid(payload) THEN json_type(payload) = 'ARRAY' ELSE false END AS is_array,
+         CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'ARRAY' THEN CAST(json_array_length(payload) AS BIGINT) END END AS n_docs
   FROM pages
 ),
 fe AS (

@@ -64,14 +64,19 @@ def unique_pages(api: DataFrame) -> DataFrame:
     return api.dropDuplicates(PAGE_KEYS)
 
 
+def with_documents(pages: DataFrame) -> DataFrame:
+    """Pages with the array ``docs`` in place of their payload."""
+    _accept_repeated_keys(pages)
+    return pages.withColumn("docs", page_array(F.col("payload"))).drop("payload")
+
+
 def parsed_pages(api: DataFrame) -> DataFrame:
     """Every stored page once, with the array ``docs`` in place of its payload.
 
     A load that asks several things of its pages persists these and passes them
     on as ``api``; every function here takes them instead of stored pages.
     """
-    _accept_repeated_keys(api)
-    return unique_pages(api).withColumn("docs", page_array(F.col("payload"))).drop("payload")
+    return with_documents(unique_pages(api))
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:

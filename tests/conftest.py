@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "businesses", "holidays", "pos_orders", "order_checks", "order_check_selections",
-    "time_entries", "api_responses",
+    "time_entries", "api_responses", "tender_responses",
 )
 
 

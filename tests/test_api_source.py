@@ -71,3 +71,33 @@ def test_long_request_is_fetched_to_its_end(spark):
 
     windows = _windows(spark).where("feed = 'orders' AND business_id = 'b1'")
     assert api.fetch_pages(windows, long).count() == 1_001
+
+
+def test_data_source_reads_stored_answers(spark, tmp_path):
+    for (business, feed, page), (status, body) in PAGES.items():
+        (tmp_path / f"{business}-{feed}-{page}").write_text(f"{status}\n{body}")
+    folder = str(tmp_path)
+
+    def from_file(request, page):
+        with open(f"{folder}/{request['business_id']}-{request['feed']}-{page}") as answer:
+            status, body = answer.read().split("\n", 1)
+        return int(status), body
+
+    name = api.page_source(_windows(spark), from_file, "stored_answers", run_label="t")
+    pages = spark.read.format(name).load()
+    assert pages.rdd.getNumPartitions() == 4
+    same = api.fetch_pages(_windows(spark), fake_fetch, run_label="t")
+    assert sorted(pages.drop("fetched_at").collect()) == sorted(same.drop("fetched_at").collect())
+    assert sorted(json.loads(d.document)["guid"] for d in landed.read_landed_pages(pages).collect()) == ["a", "b", "c", "t1"]
+
+
+def test_slow_page_fails_its_task(spark):
+    def slow(request, page):
+        import time
+
+        time.sleep(5)
+        return 200, "[]"
+
+    name = api.page_source(_windows(spark).limit(1), slow, "slow_answers", timeout=0.2)
+    with pytest.raises(Exception, match="took over 0.2 s"):
+        spark.read.format(name).load().collect()

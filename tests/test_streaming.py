@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from ledgerline.plans.sql import load
 from ledgerline.sources.tables import Tables
 from ledgerline.streaming import jobs as stream_jobs
+from ledgerline.streaming import late_payments
 from ledgerline.streaming.landing import page_stream
 from ledgerline.warehouse import Warehouse
 from tests.compare import assert_same, duck_rows, spark_rows
 from tests.conftest import duck
 
 
-def _split_pages(spark, tables_dir, parts=4):
+def _split_pages(spark, tables_dir, parts=4, table="api_responses"):
     """Copy the stored pages into several files in shuffled order; copies spread out."""
-    api = Tables(spark, tables_dir).api_responses
+    api = Tables(spark, tables_dir).get(table)
     shuffled = api.withColumn("_part", (F.abs(F.xxhash64("request_id", "page", "fetched_at")) % parts))
     folders = []
     root = tempfile.mkdtemp(prefix="ledgerline-pages-")
@@ -30,9 +31,9 @@ def _split_pages(spark, tables_dir, parts=4):
     return root, folders
 
 
-def _run_in_two_sessions(spark, tables_dir, job):
+def _run_in_two_sessions(spark, tables_dir, job, table="api_responses"):
     """Feed the first half of the files, stop, then the rest from the same checkpoint."""
-    root, folders = _split_pages(spark, tables_dir)
+    root, folders = _split_pages(spark, tables_dir, table=table)
     src = tempfile.mkdtemp(prefix="ledgerline-source-")
     wh = Warehouse.scratch(spark)
     for i, folder in enumerate(folders):
@@ -52,6 +53,26 @@ def test_incremental_ingest(spark, request, which):
     assert_same(spark_rows(got), duck_rows(duck(d), load("incremental_ingest")))
 
 
+def test_late_payment_changes(spark, sf_dir):
+    got = _run_in_two_sessions(spark, sf_dir, lambda st, wh: late_payments.late_payment_changes(spark, st, wh), "tender_responses")
+    want = duck_rows(duck(sf_dir), load("late_payment_changes"))
+    assert want
+    assert_same(spark_rows(got), want)
+
+
+def _page(number, *orders, fine=True):
+    return {number: {"fine": fine, "versions": [{"order_id": o} for o in orders]}}
+
+
+def test_counted_pages_while_some_are_missing():
+    counted = lambda *pages: late_payments.counted({n: p for page in pages for n, p in page.items()})
+    assert counted(_page(2, "b")) == ({(2, 1): {"order_id": "b"}}, False, False)
+    assert counted(_page(1, "a"), _page(3)) == ({(1, 1): {"order_id": "a"}}, False, False)
+    assert counted(_page(1, "a"), _page(2), _page(3, "c")) == ({(1, 1): {"order_id": "a"}}, False, True)
+    assert counted(_page(1, "a"), _page(2, fine=False), _page(3)) == ({}, True, True)
+    assert counted(_page(1, "a"), _page(3, fine=False)) == ({}, True, False)
+
+
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
 def test_order_dedup(spark, request, which):
     d = request.getfixturevalue(which)

@@ -15,10 +15,13 @@ from ledgerline import entrypoints as ep
 from ledgerline.operators.sinks import replace_view
 from ledgerline.plans import jobs, tenders
 from ledgerline.plans.quality import unreadable_times
+from ledgerline.plans.sql import load
 from ledgerline.sources import landed
 from ledgerline.sources.windows import windows_to_refetch
 from ledgerline.specs import CASH_ENTRY_FEED
 from ledgerline.warehouse import Warehouse
+from tests.compare import assert_same, duck_rows, spark_rows
+from tests.conftest import duck
 
 DAY = dt.date(2025, 10, 1)
 PAGE = ("request_id long, business_id string, feed string, extract_date date, page int, http_status int, "
@@ -181,6 +184,13 @@ def test_deleted_time_entry_stays_deleted(spark, tmp_path):
     assert merge("third", back) == ["t1", "t2"]
 
 
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+@pytest.mark.parametrize("name", ["order_payments", "tender_reconciliation", "order_modifiers", "declared_feed", "windows_to_refetch", "menu_items"])
+def test_stored_tables_match_sql(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    assert_same(spark_rows(getattr(ep, name)(spark, folder)), duck_rows(duck(folder), load(name)))
+
+
 def test_names_are_restated_once(spark, odd_dir):
     wh = Warehouse.scratch(spark, staging_base=odd_dir)
     shops = spark.read.parquet(f"{odd_dir}/businesses.parquet")
