@@ -25,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Elements that are part of the surrounding text, and those without an end tag.
 INLINE = set(
@@ -38,6 +39,8 @@ EMPTY = set("area base col embed hr input link meta param source track".split())
 HIDDEN = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object|canvas|audio|video"
 LANDMARKS = {"article", "main"}
 BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "fieldset"}
+# The model's size: its most frequent signs and states.
+MOST_SIGNS = 50_000
 # Words in class, id or role that name boilerplate, and those that name the main text.
 BOILERPLATE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -49,8 +52,8 @@ MAIN_NAMES = set("article body content entry main post story text".split())
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     # Of the hidden elements, only svg may end at its own tag.
-    r"|<svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
-    rf"|<({HIDDEN})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<svg(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    rf"|<({HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?/][^>]*+>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -197,13 +200,23 @@ def train(pages: DataFrame, html_col: str = "html") -> dict[str, tuple[float, fl
 
     rows = pages.selectExpr(f"cast(`{html_col}` AS string) AS html").where("html IS NOT NULL").mapInPandas(
         count, "sign string, state int, n bigint")
-    counts: dict[str, list[float]] = {}
-    # One row for each kind of tag, name and size; rare tags are left to the smoothing.
-    for r in rows.groupBy("sign", "state").agg({"n": "sum"}).where("`sum(n)` >= 5").toLocalIterator():
-        counts.setdefault(r[0], [0, 0])[r[1]] = r[2]
+    counts = known_before()
+    # One row for each kind of tag, name and size. Rare ones count too, smoothed, so that few pages are enough.
+    for r in rows.groupBy("sign", "state").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "sign", "state").limit(MOST_SIGNS).collect():
+        counts.setdefault(r.sign, [0, 0])[r.state] += r.n
     return potentials(counts)
 
 
+def known_before() -> dict[str, list[float]]:
+    """Counts that stand for what is known before any page is seen; they fade among those of many pages.
+
+    A node mostly shares its parent's state, and boilerplate is named as such.
+    """
+    counts = {f"parent {p} {kind}": [200.0 * (p == 0), 200.0 * (p == 1)] for p in (0, 1) for kind in ("element", "text")}
+    counts |= {f"tag {t}": [20.0, 0.0] for t in BOILERPLATE_TAGS} | {f"tag {t}": [0.0, 20.0] for t in LANDMARKS}
+    return counts | {"named boilerplate": [60.0, 0.0]}
+
+
 def potentials(counts: dict[str, list[float]]) -> dict[str, tuple[float, float]]:
     """Smoothed log probabilities: of a sign given the state, of a child's state given the parent's."""
     groups: dict[str, np.ndarray] = {}

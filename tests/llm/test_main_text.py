@@ -63,3 +63,19 @@ def test_icons_and_formulas_keep_the_text_around_them():
 def test_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, "u", "<p>text</p>")], "page_id int, url string, html string")
     assert main_text.extract(pages, main_text.train(pages)).count() == 2
+
+
+def test_elements_with_hidden_names_as_prefix_keep_the_page():
+    page = "<article><video-js>clip</video-js><p>one</p><button-group>b</button-group><p>two</p><video src=x>no</video></article>"
+    assert [t for t in main_text.parse(page).text if t] == ["clip", "one", "b", "two"]
+
+
+def test_few_pages_are_enough(spark):
+    draw = random.Random(11)
+    pages = [page(draw) for _ in range(12)]
+    table = spark.createDataFrame([(i, "u", h) for i, (h, _) in enumerate(pages)], "page_id int, url string, html string")
+    found = main_text.extract(table, main_text.train(table)).orderBy("page_id").collect()
+    assert [r.text for r in found] == [t for _, t in pages]
+    # One page alone tells enough to leave its menu, side bar and footer out.
+    alone = table.where("page_id = 0")
+    assert main_text.extract(alone, main_text.train(alone)).first().text.startswith(pages[0][1])
