@@ -5,7 +5,8 @@ units that follow a number and names become typed placeholders. Windows of a
 few template tokens are hash-joined. The values in the placeholders must then
 be consistent: within one occurrence, equal values of the item stand against
 equal values of the document ("3 apples ... 3 pears" matches "7 ... 7", not
-"7 ... 9").
+"7 ... 9"). An occurrence that is not consistent counts with its unchanged windows
+only, so a copy in which one number was altered is still found.
 
 A name is a capitalised word inside a sentence. Since a copy may change case,
 windows are also compared with their names kept as words. Windows are compared
@@ -180,12 +181,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 8, le
     hits = found.drop("n_tokens").join(item, ["window", "size"])
     places = F.expr("sequence(item_at, item_at + size - 1)")
     values = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
+    gathered = lambda x: F.array_distinct(F.flatten(F.collect_set(x)))
     # One occurrence of an item keeps one distance between both positions. The sets
     # gathered here hold at most the item's own positions and values.
     once = hits.groupBy("id", "item_id", "item_tokens", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.array_distinct(F.flatten(F.collect_set(places))).alias("places"),
-        F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
-    consistent = once.where("size(values) = size(array_distinct(transform(values, v -> v.item)))")
+        gathered(places).alias("places"), gathered(values).alias("values"),
+        gathered(F.when(F.col("slots") == F.col("item_slots"), places)).alias("unchanged"))
+    fits = F.expr("size(values) = size(array_distinct(transform(values, v -> v.item)))")
+    consistent = once.withColumn("places", F.when(fits, F.col("places")).otherwise(F.col("unchanged")))
     same = F.expr("forall(values, v -> v.item = v.doc)")
     share = F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.col("item_tokens")
     return consistent.groupBy("id", "item_id", "item_tokens").agg(

@@ -30,6 +30,14 @@ def test_copies_and_changed_values(spark):
     assert all(0.5 <= r["share"] <= 1 for r in found)
 
 
+def test_copy_with_one_altered_number(spark):
+    altered = ITEM.replace("3 empty", "4 empty")
+    docs = spark.createDataFrame([(1, FILLER + altered), (2, changed("7", "9"))], "doc_id int, text string")
+    found = benchmark_matches(docs, spark.createDataFrame([(70, ITEM)], "item_id int, text string")).collect()
+    assert [(r["doc_id"], r["item_id"], r["exact"]) for r in found] == [(1, 70, False)]
+    assert 0.5 <= found[0]["share"] < 1
+
+
 def test_short_items_match_as_a_whole(spark):
     docs = spark.createDataFrame([(1, "He asked: which planet is the largest one?"), (2, "which planet is small")], "doc_id int, text string")
     items = spark.createDataFrame([(5, "Which planet is the largest?")], "item_id int, text string")
