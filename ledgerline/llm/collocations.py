@@ -261,5 +261,5 @@ def collocations(docs: DataFrame, most_words: int = 3, least: int = 10, top: int
     rows = kept.join(best, "id").withColumn("team", F.xxhash64("name")).join(words, "team").select(
         F.col("name").alias(group_col), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
     order = Window.partitionBy(group_col).orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return rows.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top).select(
-        group_col, "rank", "phrase", "a", "l", "r", "n", "score")
+    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        group_col, F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
