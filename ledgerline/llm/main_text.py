@@ -263,15 +263,22 @@ def extract(pages: DataFrame, model: dict[str, tuple[float, float]], html_col: s
     """
     kept = pages.select(*keep)
     even = (np.log(0.5),) * 2
+    links = np.array([[model.get(f"parent {p} {kind}", even) for p in (0, 1)] for kind in ("element", "text")])
+    # Nodes share few combinations of signs; each is added up once.
+    potential: dict[tuple[str, ...], np.ndarray] = {}
 
     def chosen(tree: Tree) -> np.ndarray:
-        own = np.array([np.sum([model.get(s, (0.0, 0.0)) for s in sign], axis=0) for sign in signs(tree)])
-        link = np.array([[model.get(_link(tree, node, p), even) for p in (0, 1)] for node in range(len(tree.tag))])
+        seen = signs(tree)
+        for sign in set(seen) - potential.keys():
+            potential[sign] = np.sum([model.get(s, (0.0, 0.0)) for s in sign], axis=0)
+        own = np.array([potential[sign] for sign in seen])
+        link = links[[int(text is not None) for text in tree.text]]
         own[0] += (0.0, -10.0)  # the page as a whole is not main text
         return marginals(np.array(tree.parent), own, link) > 0.5
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            potential.clear()
             texts = []
             for page in batch.pop("page_html"):
                 tree = parse(page or "")
