@@ -46,3 +46,28 @@ def test_rules_say_nothing_of_other_rare_sections(spark):
     urls = [(f"http://www.example.com/{s}/{i}",) for s, n in sections.items() for i in range(n)]
     found = judge_urls(spark.createDataFrame(urls, "url string"), keep=("url",)).groupBy("verdict", F.split("path", "/")[1]).count()
     assert {tuple(r) for r in found.collect()} == {("allow", "en", 970), ("block", "de", 15), ("allow", "es", 15)}
+
+
+def test_rules_teach_templates(spark):
+    """Where nearly all of a host is blocked, so are its like sections and the front page of the blocked one."""
+    counts = {"a.example.com": {"de": 60, "fr": 3, "shop": 4}, "b.example.com": {"de": 6, "fr": 60}}
+    urls = [(f"http://{h}/{s}/{i if s != 'shop' else 'about'}",) for h, c in counts.items() for s, n in c.items() for i in range(n)]
+    urls += [("http://a.example.com/de",), ("http://b.example.com/de",)]
+    found = judge_urls(spark.createDataFrame(urls, "url string"), keep=("url",))
+    verdicts = {(r["host"], r["path"].split("/")[1], r["rule"] is None): r["verdict"] for r in found.collect()}
+    assert verdicts == {
+        ("a.example.com", "de", False): "block", ("a.example.com", "fr", True): "block", ("a.example.com", "shop", True): "allow",
+        ("a.example.com", "de", True): "block", ("b.example.com", "de", False): "block", ("b.example.com", "fr", True): "allow",
+        ("b.example.com", "de", True): "allow"}
+
+
+def test_templates_reach_any_depth(spark):
+    rows = [(f"http://blog.example/a/b/2024/{section}/{i}", label)
+            for section, label in (("spam", "block"), ("news", "allow")) for i in range(40)]
+    rows += [("http://blog.example/a/b/2023/spam/new", None), ("http://blog.example/a/b/2023/news/new", None)]
+    rows += [("http://trap.example" + "/x" * (n + 1) + "/y", None) for n in range(300)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id int, url string, label string")
+    found = {r["page_id"]: r for r in judge_urls(pages, rules=(), label=F.col("label")).collect()}
+    assert [(found[i]["template"], found[i]["verdict"]) for i in (80, 81)] == [
+        ("/a/b/*/spam/*", "block"), ("/a/b/*/news/*", "allow")]
+    assert {found[i]["template"] for i in range(82, 382)} == {"/x/y/*"}
