@@ -8,6 +8,8 @@ segment tree over remaining capacities finds that sequence in logarithmic time.
 Only piece lengths travel to the packing tasks. Pieces are dealt by hash into
 groups of a fixed number of documents, each packed on its own; every group has
 the same mix of lengths, so splitting costs about one unfilled sequence a group.
+Pieces that fill a sequence have nothing to choose and stay out of the groups,
+so very long documents don't make a group larger.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import slices
+from ledgerline.warehouse import ensure_checkpoint_dir
 
 # Turns a text into its token ids, as little-endian unsigned 32-bit numbers.
 Encoder = Callable[[str], bytes]
@@ -168,8 +171,12 @@ def pack(pieces: DataFrame, documents: int, capacity: int = 2048) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces (columns ``id``, ``piece``, ``length``).
 
     ``documents`` is their number of documents, which sets the number of groups.
-    Sequences are gapless from offset 0, and equal input gives equal sequences.
+    Sequences are gapless from offset 0, and equal input gives equal sequences,
+    except for their numbers. The pieces are checkpointed, so that documents are
+    tokenised once.
     """
+    ensure_checkpoint_dir(pieces.sparkSession)
+    pieces = pieces.checkpoint()
     groups = -(-max(documents, 1) // GROUP_DOCUMENTS)
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -179,5 +186,9 @@ def pack(pieces: DataFrame, documents: int, capacity: int = 2048) -> DataFrame:
         return rows
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    grouped = pieces.withColumn("pack_group", F.pmod(F.xxhash64("id", "piece"), F.lit(groups)))
-    return grouped.groupBy("pack_group").applyInPandas(run, schema + ", offset bigint, sequence_id bigint")
+    full = F.col("length") == capacity
+    alone = pieces.where(full).withColumn("offset", F.lit(0).cast("bigint")).withColumn(
+        "sequence_id", -1 - F.monotonically_increasing_id())
+    grouped = pieces.where(~full).withColumn("pack_group", F.pmod(F.xxhash64("id", "piece"), F.lit(groups)))
+    packed = grouped.groupBy("pack_group").applyInPandas(run, schema + ", offset bigint, sequence_id bigint")
+    return packed.unionByName(alone)

@@ -17,6 +17,7 @@ from ledgerline.llm import (
     templates, url_templates,
 )
 from ledgerline.sources.tables import read_table
+from ledgerline.warehouse import Warehouse
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,10 +39,15 @@ def _of_kinds(*kinds: str) -> Column:
     return F.filter("findings", lambda f: f["kind"].isin(*kinds))
 
 
-def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Secrets in every document: counts per kind, and where they stand."""
+def secrets(spark: SparkSession, sf_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Secrets in every document: counts per kind, and where they stand.
+
+    The warehouse keeps the ledger of scanned contents: give the same one again
+    to scan only contents and rules that are new.
+    """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    found = secret_scan.findings_by_row(docs, secret_scan.scan_unseen(docs))
+    ledger = (wh or Warehouse.scratch(spark)).path("ledger", "secrets")
+    found = secret_scan.findings_by_row(docs, secret_scan.scan_into(ledger, docs))
     kinds = ("assign", "access", "hex")
     counts = [F.size(_of_kinds(k)).cast("bigint").alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, F.sha2(_listed(_of_kinds(*kinds)), 256).alias("base_sha256"), _listed(F.col("findings")).alias("spans"))

@@ -5,6 +5,7 @@ has scanned which content and what it found, an empty list included. A scan
 looks only at pairs of content and rule version that the ledger lacks; findings
 are then joined back to all rows that hold the content. Copies, renamed files
 and reverted versions cost a hash, and a changed rule scans again alone.
+``scan_into`` keeps the ledger as a table from one run to the next.
 
 Everything is built from Spark's own functions.
 """
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerline.operators.sinks import append, ensure_table
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -83,18 +86,19 @@ def scan_unseen(contents: DataFrame, ledger: DataFrame | None = None, rules: tup
     """
     texts = contents.select(blob_of(F.col(text_col).cast("string")).alias("blob"),
                             F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    pairs = texts.select("blob").distinct().select("blob", F.inline(F.array(*[
-        F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules])))
-    if ledger is not None:
-        pairs = pairs.join(ledger.select("blob", "kind", "version"), ["blob", "kind", "version"], "left_anti")
-        texts = texts.join(pairs.select("blob").distinct(), "blob", "left_semi")
+    current = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules])
+    if ledger is None:
+        texts = texts.withColumn("unseen", current)
+    else:
+        known = ledger.groupBy("blob").agg(F.collect_set(F.struct("kind", "version")).alias("known"))
+        unseen = F.when(F.col("known").isNull(), current).otherwise(F.array_except(current, "known"))
+        texts = texts.join(known, "blob", "left").select("blob", "text", unseen.alias("unseen")).where(F.size("unseen") > 0)
+    pairs = texts.select("blob", "unseen").distinct().select("blob", F.inline("unseen"))
     # Copies collapse here, on the map side first.
-    once = texts.groupBy("blob", "text").agg(F.count("*").alias("copies"))
-    if ledger is not None:
-        once = once.join(pairs.groupBy("blob").agg(F.collect_set("kind").alias("unseen")), "blob")
+    once = texts.groupBy("blob", "text", "unseen").agg(F.count("*").alias("copies"))
 
     def matches(rule: Rule) -> Column:
-        return _matches(rule) if ledger is None else F.when(F.array_contains("unseen", rule.kind), _matches(rule))
+        return _matches(rule) if ledger is None else F.when(F.array_contains("unseen.kind", rule.kind), _matches(rule))
 
     found = once.select("blob", F.explode(F.array(*[
         F.struct(F.lit(r.kind).alias("kind"), F.lit(r.least).alias("least"), matches(r).alias("matches")) for r in rules
@@ -108,22 +112,34 @@ def scan_unseen(contents: DataFrame, ledger: DataFrame | None = None, rules: tup
     return pairs.join(spans, ["blob", "kind"], "left").select("blob", "kind", "version", F.coalesce("spans", empty).alias("spans"))
 
 
+def scan_into(path: str, contents: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+    """Scans what the ledger at ``path`` lacks, appends it there and returns the whole ledger.
+
+    The table is created if there is none. A run that fails leaves it as it was.
+    """
+    spark = contents.sparkSession
+    stored = lambda: spark.read.schema(LEDGER).parquet(path)
+    ensure_table(spark, path, LEDGER)
+    append(scan_unseen(contents, stored(), rules, text_col), path)
+    return stored()
+
+
 def findings_by_row(contents: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES,
                     text_col: str = "text") -> DataFrame:
     """``contents`` with ``findings``: (start, kind, end) by start, then in the order of the rules.
 
-    Uses the ledger's rows of the rules' current versions.
+    Uses the ledger's rows of the rules' current versions; what two runs at a
+    time have both recorded counts once. A column ``findings`` is replaced.
     """
     order = F.create_map(*[F.lit(x) for k, r in enumerate(rules) for x in (r.kind, k)])
     current = reduce(or_, [(F.col("kind") == r.kind) & (F.col("version") == r.version) for r in rules])
     rows = ledger.where((F.size("spans") > 0) & current)
     each = rows.select("blob", "kind", F.inline("spans"))
-    found = each.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct(
+    found = each.groupBy("blob").agg(F.sort_array(F.collect_set(F.struct(
         "start", order[F.col("kind")].alias("rank"), "kind", "end"))).alias("findings"))
-    left = contents.withColumn("content_blob", blob_of(F.col(text_col).cast("string")))
-    joined = left.join(found, left["content_blob"] == found["blob"], "left")
+    joined = contents.join(found, blob_of(contents[text_col].cast("string")) == found["blob"], "left")
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
-    return joined.select(*[left[c] for c in contents.columns], F.coalesce("findings", none).alias("findings"))
+    return joined.select(*[contents[f"`{c}`"] for c in contents.columns if c.lower() != "findings"], F.coalesce(found["findings"], none).alias("findings"))
 
 
 def redacted(text: Column | str, findings: Column | str, mark: str = "[SECRET]") -> Column:

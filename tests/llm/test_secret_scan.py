@@ -65,7 +65,7 @@ def test_ledger_scans_only_what_is_new(spark):
 
 def test_known_rules_are_not_evaluated_again(spark, monkeypatch):
     table = docs(spark, ["token=abcdefghijkl 0123456789abcdef"]).drop("findings")
-    ledger = scan_unseen(table).localCheckpoint()
+    ledger = scan_unseen(table).checkpoint()
     plain_matches = secret_scan._matches
 
     def only_new(rule):
@@ -77,6 +77,25 @@ def test_known_rules_are_not_evaluated_again(spark, monkeypatch):
     assert [(r["kind"], len(r["spans"])) for r in scan_unseen(table, ledger, changed).collect()] == [("hex", 1)]
 
 
+def test_second_run_scans_only_new_contents(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "ledger")
+    old = docs(spark, ["token=abcdefghijkl", "nothing", "nothing", None])
+    assert secret_scan.scan_into(path, old).count() == 3 * len(RULES)
+    more = old.unionByName(docs(spark, ["new 0123456789abcdef"]))
+    plain_matches = secret_scan._matches
+
+    def only_new(rule):
+        return F.when(~F.startswith("text", F.lit("new")), F.raise_error("text")).otherwise(plain_matches(rule))
+
+    monkeypatch.setattr(secret_scan, "_matches", only_new)
+    ledger = secret_scan.scan_into(path, more)
+    assert ledger.count() == 4 * len(RULES)
+    # Two runs at a time may record the same.
+    found = findings_by_row(more, ledger.unionByName(ledger)).withColumnRenamed("findings", "found").collect()
+    assert sorted(len(r["found"]) for r in found) == [0, 0, 0, 1, 1]
+    assert findings_by_row(more, ledger).columns == more.columns
+
+
 def test_redaction_replaces_overlaps_once(spark):
     table = docs(spark, ["é secret = 0123456789abcdef; end", "AKIA" + "Z" * 16, None, "clean"]).drop("findings")
     found = findings_by_row(table, scan_unseen(table)).select("doc_id", redacted("text", "findings").alias("text"))
