@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.sources.tables import read_table
@@ -58,6 +59,30 @@ def test_secrets_are_replaced(spark, small_dir):
     assert kept[1]["n_chars"] == len("set [SECRET] now")
 
 
+CLASHING = ("score", "rejected", "lang_pred", "findings", "blob", "kind", "document_key", "document_copy", "fingerprint",
+            "component_id", "id", "item_id", "template", "piece", "offset", "a.b")
+
+
+def test_further_columns_and_empty_tables_pass_all_stages(spark, small_dir):
+    stored = read_table(spark, small_dir, "documents")
+    table = stored.select("*", *[F.concat(F.lit(f"{c} "), "doc_id").alias(c) for c in CLASHING]).drop("n_chars")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        plain = {r["doc_id"]: r["text"] for r in stage(spark, stored, small_dir).collect()}
+        kept = stage(spark, table, small_dir)
+        assert kept.columns == table.columns
+        assert {r["doc_id"]: r["text"] for r in kept.collect()} == plain
+        assert all(r[c] == f"{c} {r['doc_id']}" for r in kept.collect() for c in CLASHING)
+        nothing = stage(spark, table.limit(0), small_dir)
+        assert (nothing.columns, nothing.count()) == (table.columns, 0)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
+def test_packing_stage_takes_any_further_columns(spark, small_dir):
+    table = docs(spark, {1: "some words", 2: None}).withColumns({c: F.lit("x") for c in ("id", "piece", "offset", "length")})
+    assert {r["doc_id"] for r in corpus_pipeline.packed(spark, table, small_dir).collect()} == {1, 2}
+    assert corpus_pipeline.packed(spark, table.limit(0), small_dir).count() == 0
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
 def test_whole_run(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir).collect()
