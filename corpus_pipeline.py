@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before has kept and is written as
 Parquet before the next one reads it. Stages never change the table's columns,
-except for the last, which returns packed token sequences.
+except for the last, which returns packed token sequences. Further columns may
+have any name. An empty table stays empty, and NULL texts count as empty ones.
 """
 
 from __future__ import annotations
@@ -18,6 +19,15 @@ from ledgerline.sources.tables import read_table
 from ledgerline.warehouse import shared_root
 
 
+# Columns that stages read or write.
+READ = ("doc_id", "text", "lang", "n_chars")
+
+
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with numbers for the names of columns that no stage reads, so that none clashes with a stage's own."""
+    return docs.toDF(*[c.lower() if c.lower() in READ else f"further_{i}" for i, c in enumerate(docs.columns)])
+
+
 def _key() -> Column:
     """The document's id and its text's hash, so different texts with one id stay apart.
 
@@ -29,35 +39,41 @@ def _key() -> Column:
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters and those far from every language of the corpus."""
-    found = language.predict(docs, language.train(docs), keep=tuple(docs.columns))
-    return found.where("NOT rejected").select(*docs.columns)
+    rows = _set_apart(docs)
+    found = language.predict(rows, language.train(rows), keep=tuple(rows.columns))
+    return found.where("NOT rejected").select(*rows.columns).toDF(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    keyed = docs.withColumn("document_key", _key())
+    rows = _set_apart(docs)
+    keyed = rows.withColumn("document_key", _key())
     groups = simhash.near_duplicates(keyed, shingle=3, distance=3, id_col="document_key")
     first = groups.select(F.col("component_id").alias("document_key")).distinct()
     # A row that is stored twice is its own copy.
     copy = F.row_number().over(Window.partitionBy("document_key").orderBy("document_key"))
     return keyed.join(first, "document_key", "left_semi").withColumn("document_copy", copy).where(
-        "document_copy = 1").select(*docs.columns)
+        "document_copy = 1").select(*rows.columns).toDF(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item, also with other numbers, names or units."""
-    keyed = docs.withColumn("document_key", _key())
+    rows = _set_apart(docs)
+    keyed = rows.withColumn("document_key", _key())
     leaks = templates.benchmark_matches(keyed, read_table(spark, sf_dir, "benchmark"), id_col="document_key")
-    return keyed.join(leaks.select("document_key").distinct(), "document_key", "left_anti").select(*docs.columns)
+    return keyed.join(leaks.select("document_key").distinct(), "document_key", "left_anti").select(*rows.columns).toDF(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces secrets in the texts by a mark; every document stays."""
-    found = secret_scan.findings_by_row(docs, secret_scan.scan_unseen(docs))
+    rows = _set_apart(docs)
+    found = secret_scan.findings_by_row(rows, secret_scan.scan_unseen(rows))
     clean = found.withColumn("text", secret_scan.redacted("text", "findings"))
-    # Counted on the finished column: next to the replacing expression itself, the count comes out too small.
-    n_chars = F.when(F.size("findings") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", n_chars).select(*docs.columns)
+    if "n_chars" in rows.columns:
+        # Counted on the finished column: next to the replacing expression itself, the count comes out too small.
+        clean = clean.withColumn("n_chars", F.when(
+            F.size("findings") > 0, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars")))
+    return clean.select(*rows.columns).toDF(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
