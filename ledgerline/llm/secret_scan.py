@@ -120,7 +120,9 @@ def scan_into(path: str, contents: DataFrame, rules: tuple[Rule, ...] = RULES, t
     spark = contents.sparkSession
     stored = lambda: spark.read.schema(LEDGER).parquet(path)
     ensure_table(spark, path, LEDGER)
-    append(scan_unseen(contents, stored(), rules, text_col), path)
+    known = stored()
+    # Without a ledger to join, the texts are shuffled once less.
+    append(scan_unseen(contents, None if known.isEmpty() else known, rules, text_col), path)
     return stored()
 
 
