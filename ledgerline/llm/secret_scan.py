@@ -120,9 +120,7 @@ def scan_into(path: str, contents: DataFrame, rules: tuple[Rule, ...] = RULES, t
     spark = contents.sparkSession
     stored = lambda: spark.read.schema(LEDGER).parquet(path)
     ensure_table(spark, path, LEDGER)
-    known = stored()
-    # Without a ledger to join, the texts are shuffled once less.
-    append(scan_unseen(contents, None if known.isEmpty() else known, rules, text_col), path)
+    append(scan_unseen(contents, stored(), rules, text_col), path)
     return stored()
 
 
@@ -139,9 +137,12 @@ def findings_by_row(contents: DataFrame, ledger: DataFrame, rules: tuple[Rule, .
     each = rows.select("blob", "kind", F.inline("spans"))
     found = each.groupBy("blob").agg(F.sort_array(F.collect_set(F.struct(
         "start", order[F.col("kind")].alias("rank"), "kind", "end"))).alias("findings"))
-    joined = contents.join(found, blob_of(contents[text_col].cast("string")) == found["blob"], "left")
+    # A column of its own, under a name that no other has, so that texts nobody reads stay out of the join.
+    key = "blob".ljust(1 + max(map(len, contents.columns)), "_")
+    left = contents.withColumn(key, blob_of(F.col(text_col).cast("string")))
+    joined = left.join(found, left[key] == found["blob"], "left")
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
-    return joined.select(*[contents[f"`{c}`"] for c in contents.columns if c.lower() != "findings"], F.coalesce(found["findings"], none).alias("findings"))
+    return joined.select(*[left[f"`{c}`"] for c in contents.columns if c.lower() != "findings"], F.coalesce(found["findings"], none).alias("findings"))
 
 
 def redacted(text: Column | str, findings: Column | str, mark: str = "[SECRET]") -> Column:
