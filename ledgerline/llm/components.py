@@ -3,9 +3,11 @@
 Edges are rewritten until every node points at the smallest node of its
 component: nodes first link all larger neighbours to their smallest one, then
 all neighbours to the smallest neighbour ("large star" and "small star").
-Each round is two aggregations and joins, and its edges are checkpointed to
-the shared folder, so the work survives lost executors. The number of rounds
-grows with the logarithm of the component size.
+Each round is two aggregations and joins. The edges of both are checkpointed to
+the shared folder, so the work survives lost executors, and each query has one
+join over stored rows, so Spark's driver has small plans to keep. The number of
+rounds grows with the logarithm of the component size; edges that already form
+stars need none.
 """
 
 from __future__ import annotations
@@ -16,10 +18,17 @@ from pyspark.sql import functions as F
 from ledgerline.warehouse import ensure_checkpoint_dir
 
 
+def _each(rows: DataFrame, names: tuple[str, str], *pairs: tuple[str, str]) -> DataFrame:
+    """One row for each of ``pairs`` of columns, made in one pass over ``rows``."""
+    return rows.select(F.inline(F.array(*[
+        F.struct(*[F.col(c).alias(name) for c, name in zip(pair, names)]) for pair in pairs])))
+
+
 def _point(pairs: DataFrame) -> DataFrame:
     """Replace each (node, other) by other -> smallest neighbour of node (or node itself)."""
     least = pairs.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
-    return pairs.join(least, "node")
+    # Merged by shuffles: a broadcast of every round's roots would pile up in Spark's driver.
+    return pairs.join(least.hint("merge"), "node")
 
 
 def _edges(rows: DataFrame, a: str, b: str) -> DataFrame:
@@ -28,6 +37,15 @@ def _edges(rows: DataFrame, a: str, b: str) -> DataFrame:
     ).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one edge to a smaller node or edges to larger ones only."""
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("high").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")),
+        F.struct(F.col("low").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))))
+    counts = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return counts.where("smaller > 1 OR smaller = 1 AND larger = 1").isEmpty()
+
+
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``node``, ``root``: every node that has an edge, with its component's smallest node.
 
@@ -35,18 +53,9 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     now = _edges(edges, a, b).checkpoint()
-    seen = None
-    while True:
-        both = now.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
-            now.select(F.col("low").alias("node"), F.col("high").alias("other")))
-        large = _edges(_point(both).where("other > node"), "other", "root")
-        down = large.select(F.col("high").alias("node"), F.col("low").alias("other"))
-        small = _point(down)
-        now = _edges(small.select("other", "root").unionByName(
-            small.select(F.col("node").alias("other"), "root")), "other", "root").checkpoint()
-        # Stable once the edges form stars and a further round leaves them alone.
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return now.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(
-                now.select(F.col("low").alias("node"), F.col("low").alias("root"))).distinct()
-        seen = state
+    while not _all_stars(now):
+        both = _each(now, ("node", "other"), ("high", "low"), ("low", "high"))
+        large = _edges(_point(both).where("other > node"), "other", "root").checkpoint()
+        small = _point(large.select(F.col("high").alias("node"), F.col("low").alias("other")))
+        now = _edges(_each(small, ("other", "root"), ("other", "root"), ("node", "root")), "other", "root").checkpoint()
+    return _each(now, ("node", "root"), ("high", "low"), ("low", "low")).distinct()

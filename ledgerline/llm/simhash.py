@@ -123,7 +123,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3,
     links = fingerprint_links(classes.select("fingerprint"), distance)
     roots = connected_components(links, "a", "b")
     # The smallest id of a component, over the classes it joins.
-    joined = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    joined = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint").checkpoint()
     least = joined.groupBy("root").agg(F.min("first_id").alias("least"))
     grouped = joined.join(least, "root").select("fingerprint", "least")
     component = classes.join(grouped, "fingerprint", "left").select(
