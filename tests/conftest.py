@@ -40,6 +40,21 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """Gets the plan of every query that the test checkpoints, as it ran."""
+    frame, plans = type(spark.range(0)), []
+    stored = frame.checkpoint
+
+    def checkpoint(rows, *args, **options):
+        out = stored(rows, *args, **options)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return out
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sf_dir():
     return os.path.join(data_root(), "sf0.01")

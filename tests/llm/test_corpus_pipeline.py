@@ -36,6 +36,13 @@ def test_one_of_each_group_stays(spark, small_dir):
     assert kept.count() == 4
 
 
+def test_a_pair_of_near_copies_needs_no_round_of_joins(spark, small_dir, stored_plans):
+    text = " ".join(f"w{i}" for i in range(500))
+    kept = corpus_pipeline.one_of_near_duplicates(spark, docs(spark, {5: text, 3: text + " end", 9: "rivers"}), small_dir)
+    assert {r["doc_id"] for r in kept.collect()} == {3, 9}
+    assert len(stored_plans) == 3  # fingerprints, links and the linked fingerprints
+
+
 def test_different_texts_with_one_id_stay(spark, small_dir):
     item = read_table(spark, small_dir, "benchmark").where("length(text) > 80").first()["text"]
     table = docs(spark, {1: "a text about rivers and bridges"}).unionByName(docs(spark, {1: item}))

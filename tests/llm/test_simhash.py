@@ -93,33 +93,17 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in (7, *range(200, 240), 299, 300)}
 
 
-def _stored_plans(spark, monkeypatch) -> list[str]:
-    """Gets the plan of every query that is checkpointed from now on, as it ran."""
-    frame, plans = type(spark.range(0)), []
-    stored = frame.checkpoint
-
-    def checkpoint(rows, *args, **options):
-        out = stored(rows, *args, **options)
-        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
-        return out
-
-    monkeypatch.setattr(frame, "checkpoint", checkpoint)
-    return plans
-
-
-def test_rounds_have_one_join_each_and_broadcast_nothing(spark, monkeypatch):
-    plans = _stored_plans(spark, monkeypatch)
+def test_rounds_have_one_join_each_and_broadcast_nothing(spark, stored_plans):
     chain = spark.range(40).selectExpr("id AS a", "id + 1 AS b")
     found = {r["node"]: r["root"] for r in connected_components(chain, "a", "b").collect()}
     assert found == dict.fromkeys(range(41), 0)
-    assert len(plans) > 2
-    assert [p.count("Join ") for p in plans] == [0] + [1] * (len(plans) - 1)
-    assert not any("Broadcast" in p for p in plans)
+    assert len(stored_plans) > 2
+    assert [p.count("Join ") for p in stored_plans] == [0] + [1] * (len(stored_plans) - 1)
+    assert not any("Broadcast" in p for p in stored_plans)
 
 
-def test_stars_need_no_round(spark, monkeypatch):
-    plans = _stored_plans(spark, monkeypatch)
+def test_stars_need_no_round(spark, stored_plans):
     rows = [(1, 2), (3, 1), (5, 4), (4, 5)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(rows, "a int, b int"), "a", "b").collect()}
     assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
-    assert len(plans) == 1
+    assert len(stored_plans) == 1
