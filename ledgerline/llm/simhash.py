@@ -106,7 +106,8 @@ def fingerprint_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     bit = F.expr("CASE WHEN bit < 0 THEN 0L ELSE shiftleft(1L, bit) END")
     looked_up = ball.select("b", "segment", F.col("value").bitwiseXOR(bit).alias("value"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return home.join(looked_up, ["segment", "value"]).where((F.col("a") != F.col("b")) & near).select("a", "b")
+    # Spark takes both sides for as small as the fingerprints they are made from, so it would broadcast them.
+    return home.join(looked_up.hint("merge"), ["segment", "value"]).where((F.col("a") != F.col("b")) & near).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3,

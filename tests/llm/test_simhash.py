@@ -78,6 +78,13 @@ def test_links_at_every_distance(spark):
                          if a < b and ((a ^ b) % 2**64).bit_count() <= distance}
 
 
+def test_links_are_found_without_broadcasts(spark, stored_plans):
+    prints = spark.range(100).selectExpr("id AS fingerprint")
+    pairs = {frozenset(r) for r in fingerprint_links(prints, 1).checkpoint().collect()}
+    assert pairs == {frozenset((a, a ^ 1 << b)) for a in range(100) for b in range(7) if a ^ 1 << b < 100}
+    assert "SortMergeJoin" in stored_plans[0] and "Broadcast" not in stored_plans[0]
+
+
 def test_no_documents_and_missing_ids(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert near_duplicates(none).count() == 0
